@@ -61,6 +61,9 @@ def _finish(res: DataFrame, g: list[str], df: DataFrame, group_cols: list[str],
     if all_groups and group_cols:
         present = df.select(*g).distinct()
         res = present.join(res, g, "left")
+    elif not group_cols:
+        one = df.sparkSession.range(1).select(F.lit(0).alias(_CONST_GROUP))
+        res = one.join(F.broadcast(res), g, "left")
     res = res.select(
         *g,
         F.when(
