@@ -1,11 +1,10 @@
 """Document embeddings as the mean of supplied word vectors.
 
-Plan: tokens are exploded, each token is matched to the word-vector table by
-a hash join (broadcast when the table's measured size allows), and the
-vectors are summed back per document with one code-generated hash aggregate
-of ``width`` sums. If the documents are already hash-partitioned by their key
-(e.g. after de-duplication), the aggregate needs no shuffle at all; otherwise
-the caller may pre-partition the (smaller) text instead of shuffling vectors.
+Plan: documents are hash-partitioned by key (or already are), tokens are
+exploded, each token is matched to the word-vector table by a hash join
+(broadcast when the table's measured size allows), and each document's
+matched vectors are summed element-wise inside the same task. Only text is
+shuffled, never vectors.
 """
 
 from __future__ import annotations
@@ -50,7 +49,7 @@ def embed(
     vectors: VectorTable,
     text_col: str = "text",
     keep: list[str] | None = None,
-    prepartition: bool = False,
+    prepartition: bool = True,
 ) -> DataFrame:
     """Mean supplied vector over all tokens of each document.
 
@@ -58,6 +57,12 @@ def embed(
     the vectors of tokens equal to a word (case-sensitive, every occurrence)
     divided by the number of all tokens, unknown and empty ones included, and
     is all zeros when no token is known. ``key`` must identify a document.
+
+    The documents are hash-partitioned by ``key`` first (pass
+    ``prepartition=False`` when they already are, e.g. straight after
+    de-duplicating by key), so each document's matched vectors are gathered
+    and summed inside the task that exploded them: the vectors themselves are
+    never shuffled, and a document's list is bounded by its own length.
     """
     keep = keep or []
     if prepartition:
@@ -68,16 +73,16 @@ def embed(
     )
     vec = maybe_broadcast(vectors.df, vectors.est_bytes)
     joined = exploded.join(vec, exploded["_token"] == vec["word"], "left")
-    sums = [F.sum(F.col("vector")[j]).alias(f"_s{j}") for j in range(vectors.width)]
     agg = joined.groupBy(*key, *keep, "n_tokens").agg(
-        F.count("word").cast("int").alias("n_known"), *sums
+        F.count("word").cast("int").alias("n_known"), F.collect_list("vector").alias("_vectors")
     )
-    features = F.array(
-        *[
-            F.when(F.col("n_known") > 0, F.col(f"_s{j}") / F.col("n_tokens")).otherwise(F.lit(0.0))
-            for j in range(vectors.width)
-        ]
+    zeros = F.array_repeat(F.lit(0.0), vectors.width)
+    total = F.aggregate(
+        "_vectors", zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b.cast("double"))
     )
+    features = F.when(
+        F.col("n_known") > 0, F.transform(total, lambda x: x / F.col("n_tokens"))
+    ).otherwise(zeros)
     return agg.select(
         *key, *keep, F.col("n_tokens").cast("int").alias("n_tokens"), "n_known", features.alias("features")
     )

@@ -37,7 +37,7 @@ def word_vectors(spark: SparkSession, root: str) -> VectorTable:
 
 
 def embedded_messages(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
-    return embed(messages(spark, root), ["msg_id"], word_vectors(spark, root), keep=keep)
+    return embed(messages(spark, root), ["msg_id"], word_vectors(spark, root), keep=keep, prepartition=False)
 
 
 def scored_messages(
@@ -47,7 +47,7 @@ def scored_messages(
     vectors = word_vectors(spark, root)
     model = load_model(read_table(spark, root, "classifier_models"), model_id)
     check_width(model, vectors.width)
-    emb = embed(messages(spark, root), ["msg_id"], vectors, keep=keep)
+    emb = embed(messages(spark, root), ["msg_id"], vectors, keep=keep, prepartition=False)
     return score(emb, model)
 
 

@@ -43,3 +43,18 @@ def maybe_broadcast(df: DataFrame, est_bytes: int, limit: int = BROADCAST_LIMIT_
     adaptive skew splitting), so memory use never grows with the data.
     """
     return F.broadcast(df) if est_bytes <= limit else df
+
+
+# Rows per partition for iterative training data (about 100 MB of 50-wide features).
+TRAINING_ROWS_PER_PARTITION = 200_000
+
+
+def sized_for_training(df: DataFrame, rows: int, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION) -> DataFrame:
+    """Repartition iterative-training input to one partition per ``rows_per_partition`` rows.
+
+    Solvers run one job per iteration, so too many small partitions cost more
+    in scheduling than in work; too few would not fit in executor memory.
+    """
+    import math
+
+    return df.repartition(max(1, math.ceil(rows / rows_per_partition)))
