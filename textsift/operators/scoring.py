@@ -75,3 +75,62 @@ def score_many(df: DataFrame, models: list[LinearModel], keep: list[str], featur
     return out.withColumn(
         "prediction", F.when(F.col("probability") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
     )
+
+
+
+def word_weights(vectors, models: list[LinearModel]) -> DataFrame:
+    """One row per word: ``word`` and ``_w{i} = coefficients_i . vector`` per model.
+
+    Because a document's features are the mean of its known word vectors over
+    all its tokens, its margin under model ``i`` is ``intercept_i + sum of
+    _w{i} over its known tokens / n_tokens``: scoring needs one scalar per word
+    and model instead of a vector.
+    """
+    for m in models:
+        check_width(m, vectors.width)
+    return vectors.df.select(
+        "word", *[dot_literal("vector", m.coefficients).alias(f"_w{i}") for i, m in enumerate(models)]
+    )
+
+
+def score_documents(
+    docs: DataFrame,
+    key: list[str],
+    vectors,
+    models: list[LinearModel],
+    text_col: str = "text",
+    keep: list[str] | None = None,
+    prepartition: bool = True,
+) -> DataFrame:
+    """Score documents under supplied models without materialising feature vectors.
+
+    Returns ``key + keep + [model_id, margin, probability, prediction]``, one
+    row per document and model. Tokens are exploded, matched to the per-word
+    weights (broadcast when their measured size allows), and summed per
+    document by plain ``sum`` aggregates. Documents are hash-partitioned by
+    ``key`` first unless ``prepartition=False`` says they already are.
+    """
+    from textsift.functions.text import tokens
+    from textsift.session import maybe_broadcast
+
+    keep = keep or []
+    if prepartition:
+        docs = docs.repartition(*key)
+    weights = word_weights(vectors, models)
+    est = vectors.rows * (8 * len(models) + 32) + vectors.est_bytes // max(1, vectors.width)
+    weights = maybe_broadcast(weights, est)
+    toks = docs.select(*key, *keep, tokens(text_col).alias("_tokens"))
+    exploded = toks.select(*key, *keep, F.size("_tokens").alias("_n"), F.explode_outer("_tokens").alias("_token"))
+    joined = exploded.join(weights, exploded["_token"] == weights["word"], "left")
+    agg = joined.groupBy(*key, *keep, "_n").agg(*[F.sum(f"_w{i}").alias(f"_s{i}") for i in range(len(models))])
+
+    def margin(i: int, m: LinearModel):
+        mean = F.when(F.col("_n") > 0, F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) / F.col("_n")).otherwise(0.0)
+        return F.lit(m.intercept) + mean
+
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(m.model_id).alias("model_id"), margin(i, m).alias("margin")) for i, m in enumerate(models)])
+    ).alias("_m")
+    out = agg.select(*key, *keep, stacked).select(*key, *keep, "_m.model_id", "_m.margin")
+    out = out.withColumn("probability", sigmoid(F.col("margin")))
+    return out.withColumn("prediction", F.when(F.col("probability") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)))

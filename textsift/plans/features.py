@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from textsift.operators import folds, logistic, metrics, tokens
 from textsift.operators.corpus import KEY
 from textsift.operators.embed import VectorTable, embed, token_coverage
-from textsift.operators.scoring import check_width, load_model, load_models, score, score_many
+from textsift.operators.scoring import load_model, load_models, score_documents
 from textsift.plans.corpus import labelled
 from textsift.session import output_path, sized_for_training
 from textsift.sources.tables import read_table
@@ -92,16 +92,19 @@ def regularization_path(spark: SparkSession, root: str, reg_params=REG_PARAMS) -
 
 
 def score_test_split(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
-    feats = corpus_feature_table(spark, root).where(F.col("split") == "test")
+    vectors = VectorTable.measure(read_table(spark, root, "word_vectors"))
     model = load_model(read_table(spark, root, "classifier_models"), model_id)
-    return score(feats, model).select(*KEY, "label", "margin", "probability", "prediction")
+    test = labelled(spark, root).where(F.col("split") == "test")
+    scored = score_documents(test, KEY, vectors, [model], keep=["label"])
+    return scored.select(*KEY, "label", "margin", "probability", "prediction")
 
 
 def supplied_model_holdout_report(spark: SparkSession, root: str) -> DataFrame:
     """Exact holdout AUC and per-class recall of every supplied model on the test split."""
     models = load_models(read_table(spark, root, "classifier_models"))
-    feats = corpus_feature_table(spark, root).where(F.col("split") == "test")
-    scored = score_many(feats, models, keep=["label"])
+    vectors = VectorTable.measure(read_table(spark, root, "word_vectors"))
+    test = labelled(spark, root).where(F.col("split") == "test")
+    scored = score_documents(test, KEY, vectors, models, keep=["label"])
     scored = scored.withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0))
     auc = metrics.exact_auc(scored, "margin", "label", ["model_id"])
     rec = metrics.recall_pivot(metrics.class_recall(scored, group_cols=["model_id"]), ["model_id"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from textsift.operators import inbound, metrics, tokens
 from textsift.operators.embed import VectorTable, embed
-from textsift.operators.scoring import check_width, load_model, score
+from textsift.operators.scoring import load_model, score_documents
 from textsift.session import output_path
 from textsift.sources.tables import read_table
 
@@ -46,9 +46,8 @@ def scored_messages(
     """Distinct messages with ``margin``, ``probability`` and ``prediction`` under a supplied model."""
     vectors = word_vectors(spark, root)
     model = load_model(read_table(spark, root, "classifier_models"), model_id)
-    check_width(model, vectors.width)
-    emb = embed(messages(spark, root), ["msg_id"], vectors, keep=keep, prepartition=False)
-    return score(emb, model)
+    scored = score_documents(messages(spark, root), ["msg_id"], vectors, [model], keep=keep, prepartition=False)
+    return scored.drop("model_id")
 
 
 def inbound_distinct_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

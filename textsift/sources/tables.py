@@ -59,3 +59,12 @@ def typed(df: DataFrame, schema: StructType) -> DataFrame:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``root/name.parquet`` under its declared schema."""
     return typed(spark.read.parquet(table_path(root, name)), schema_of(name))
+
+
+def table_stream_path(root: str, name: str) -> str:
+    """A path that a file stream source accepts for ``root/name.parquet``.
+
+    Stream sources list a directory or a glob; a one-element brace glob
+    matches exactly the table's own file (or folder of part files).
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
