@@ -87,3 +87,24 @@ def test_vectors_never_see_held_out_text(spark):
     fitting = df.where(F.col("id") != 0)
     model = classifier.fit_word_vectors(fitting, ["id"], 10, seed=1)
     assert "zzz" not in {r.word for r in model.getVectors().collect()}
+
+
+def test_shared_vectors_equal_separate_fits(spark, sf0001):
+    """Sharing one Word2Vec fit across regularisation strengths changes no fold AUC."""
+    from textsift.operators import folds, metrics
+
+    key = ["file_name", "line_no"]
+    train = training.corpus_with_words(spark, sf0001).where("split = 'train'").select(*key, "words", "label")
+    shared = {
+        (r.vector_size, r.reg_param): r.mean_auc
+        for r in classifier.cross_validate(train, key, vector_sizes=(50,), reg_params=(0.001, 0.1), k=3, seed=5).collect()
+    }
+    folded = folds.assign_folds(train, key, k=3, seed=5, strata=["label"]).persist()
+    for reg in (0.001, 0.1):
+        aucs = []
+        for f in range(3):
+            model = classifier.fit_classifier(folded.where(F.col("fold") != f), key, 50, reg, seed=5)
+            scored = model.score(folded.where(F.col("fold") == f))
+            aucs.append(metrics.exact_auc(scored, "margin", "label").first().auc)
+        assert shared[(50, reg)] == pytest.approx(sum(aucs) / 3, rel=1e-9)
+    folded.unpersist()

@@ -8,7 +8,9 @@ group holding a third of all rows costs nothing extra). The running count of
 lower negatives is then computed without ever placing a whole group in one
 task: distinct scores are cut into ``buckets`` score ranges by approximate
 quantiles, each range gets the total of all lower ranges from a tiny table,
-and a window inside each range adds the lower scores of that range.
+and a window inside each range adds the lower scores of that range. The
+per-group tables that are broadcast (score-range bounds, range totals) are
+counted first and only broadcast under a fixed row limit.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from textsift.session import broadcast_if_few
+
 _CONST_GROUP = "_all"
 
 
@@ -34,11 +38,15 @@ def _counts_by_score(df: DataFrame, g: list[str], score: str, label: str) -> Dat
 
 
 def _rank_sums(d: DataFrame, g: list[str], buckets: int) -> DataFrame:
-    """Per group: U (pairs won, ties half), P and N from per-score counts."""
+    """Per group: U (pairs won, ties half), P and N from per-score counts ``d``.
+
+    ``d`` should be materialised (persisted) by the caller: it is read by the
+    bound, bucket-total and per-score passes.
+    """
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         bounds = d.groupBy(*g).agg(F.percentile_approx("_score", probs, 10 * buckets).alias("_bounds"))
-        d = d.join(F.broadcast(bounds), g).withColumn(
+        d = d.join(broadcast_if_few(bounds), g).withColumn(
             "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_score")))
         ).drop("_bounds")
     else:
@@ -50,7 +58,7 @@ def _rank_sums(d: DataFrame, g: list[str], buckets: int) -> DataFrame:
     )
     inside = Window.partitionBy(*g, "_bucket").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_n_lower_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    d = d.join(F.broadcast(per_bucket), [*g, "_bucket"])
+    d = d.join(broadcast_if_few(per_bucket), [*g, "_bucket"])
     won = F.col("_p") * (F.col("_n_lower_buckets") + F.col("_n_lower_inside") + F.col("_n") / 2.0)
     return d.groupBy(*g).agg(
         F.sum(won).alias("_u"), F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg")
@@ -58,22 +66,32 @@ def _rank_sums(d: DataFrame, g: list[str], buckets: int) -> DataFrame:
 
 
 def _finish(res: DataFrame, g: list[str], df: DataFrame, group_cols: list[str], all_groups: bool) -> DataFrame:
-    if all_groups and group_cols:
-        present = df.select(*g).distinct()
-        res = present.join(res, g, "left")
-    elif not group_cols:
-        one = df.sparkSession.range(1).select(F.lit(0).alias(_CONST_GROUP))
-        res = one.join(F.broadcast(res), g, "left")
+    """Attach groups without scored rows, shape the output and evaluate it.
+
+    The result has one row per group, so it is collected and returned as a
+    local table; the intermediate per-score table can then be released.
+    """
+    spark = df.sparkSession
     res = res.select(
         *g,
         F.when(
             (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
             F.col("_u") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")),
         ).alias("auc"),
-        F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
-        F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
+        F.col("n_pos").cast("bigint").alias("n_pos"),
+        F.col("n_neg").cast("bigint").alias("n_neg"),
     )
-    return res if group_cols else res.drop(_CONST_GROUP)
+    if group_cols:
+        schema = res.schema
+        rows = res.collect()
+        if all_groups:
+            seen = {tuple(r[c] for c in g) for r in rows}
+            missing = [r for r in df.select(*g).distinct().collect() if tuple(r) not in seen]
+            rows += [(*r, None, 0, 0) for r in missing]
+        return spark.createDataFrame(rows, schema)
+    rows = res.drop(_CONST_GROUP).collect()
+    row = rows[0] if rows else (None, 0, 0)
+    return spark.createDataFrame([tuple(row)], "auc double, n_pos bigint, n_neg bigint")
 
 
 def exact_auc(
@@ -87,11 +105,15 @@ def exact_auc(
     """Exact ROC AUC per group over rows with non-null score and 0/1 label.
 
     Label 1.0 is positive. ``auc`` is null when a group lacks a class;
-    ``n_pos``/``n_neg`` count the positive and negative rows.
+    ``n_pos``/``n_neg`` count the positive and negative rows. The result (one
+    row per group) is computed eagerly.
     """
     df2, g = _with_groups(df, group_cols or [])
-    d = _counts_by_score(df2, g, score, label)
-    return _finish(_rank_sums(d, g, buckets), g, df2, group_cols or [], all_groups)
+    d = _counts_by_score(df2, g, score, label).persist()
+    try:
+        return _finish(_rank_sums(d, g, buckets), g, df2, group_cols or [], all_groups)
+    finally:
+        d.unpersist()
 
 
 def binned_auc(
@@ -111,14 +133,17 @@ def binned_auc(
     df2, g = _with_groups(df, group_cols or [])
     rows = df2.where(F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0))
     span = rows.groupBy(*g).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    rows = rows.join(F.broadcast(span), g)
+    rows = rows.join(broadcast_if_few(span), g)
     width = F.col("_hi") - F.col("_lo")
     b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width * bins), F.lit(bins - 1))).otherwise(0)
     hist = rows.withColumn("_score", b).groupBy(*g, "_score").agg(
         F.count(F.when(F.col(label) == 1.0, 1)).alias("_p"),
         F.count(F.when(F.col(label) == 0.0, 1)).alias("_n"),
-    )
-    return _finish(_rank_sums(hist, g, 1), g, df2, group_cols or [], all_groups)
+    ).persist()
+    try:
+        return _finish(_rank_sums(hist, g, 1), g, df2, group_cols or [], all_groups)
+    finally:
+        hist.unpersist()
 
 
 def class_recall(

@@ -134,14 +134,16 @@ def supplied_model_review_metrics(
     """
     scored = scored_messages(spark, root, model_id).select("msg_id", "probability", "prediction")
     reviews = read_table(spark, root, "filter_scores").where(F.col("label").isNotNull()).select("msg_id", "label")
-    pairs = reviews.join(scored, "msg_id")
-    auc = metrics.exact_auc(pairs, "probability", "label")
-    rec = metrics.recall_pivot(metrics.class_recall(pairs).withColumn("_k", F.lit(0)), ["_k"])
-    n = pairs.agg(F.count(F.lit(1)).alias("n_pairs")).withColumn("_k", F.lit(0))
-    one = spark.range(1).select(F.lit(0).alias("_k"), F.lit(model_id).alias("model_id"))
-    out = one.join(n, "_k", "left").join(auc.withColumn("_k", F.lit(0)), "_k", "left").join(rec, "_k", "left")
-    return out.select("model_id", F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"), "auc", "spam_recall", "ham_recall")
-
+    pairs = reviews.join(scored, "msg_id").persist()
+    try:
+        auc = metrics.exact_auc(pairs, "probability", "label").first()
+        recall = {r["label"]: r["recall"] for r in metrics.class_recall(pairs).collect()}
+    finally:
+        pairs.unpersist()
+    return spark.createDataFrame(
+        [(model_id, auc["n_pos"] + auc["n_neg"], auc["auc"], recall.get(1.0), recall.get(0.0))],
+        "model_id string, n_pairs bigint, auc double, spam_recall double, ham_recall double",
+    )
 
 # DuckDB statements of the same results, over views named after the tables.
 # Tokens: DuckDB's lower() lacks two full-mapping rules that Spark's has

@@ -58,3 +58,13 @@ def sized_for_training(df: DataFrame, rows: int, rows_per_partition: int = TRAIN
     import math
 
     return df.repartition(max(1, math.ceil(rows / rows_per_partition)))
+
+
+# Largest number of rows of a derived summary table (per-group bounds,
+# per-bucket offsets) that is broadcast; larger ones are joined by shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a small derived table and broadcast it only if it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.count() <= max_rows else df

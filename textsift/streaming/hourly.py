@@ -26,10 +26,10 @@ def _emit_closed(spark: SparkSession, out: str, batch_id: int, lateness_seconds:
     """Append the windows that closed during ``batch_id`` with their final counts."""
     progress = spark.read.parquet(f"{out}/progress").where(F.col(BATCH_COLUMN) <= batch_id)
     marks = progress.agg(
-        F.max("arrived_until").alias("now"),
-        F.max(F.when(F.col(BATCH_COLUMN) < batch_id, F.col("arrived_until"))).alias("before"),
-    )
-    if not _path_exists(spark, f"{out}/partials"):
+        F.unix_seconds(F.max("arrived_until")).alias("now"),
+        F.unix_seconds(F.max(F.when(F.col(BATCH_COLUMN) < batch_id, F.col("arrived_until")))).alias("before"),
+    ).first()
+    if marks["now"] is None or not _path_exists(spark, f"{out}/partials"):
         return
     totals = (
         spark.read.parquet(f"{out}/partials")
@@ -38,10 +38,9 @@ def _emit_closed(spark: SparkSession, out: str, batch_id: int, lateness_seconds:
         .agg(F.sum("n_messages").alias("n_messages"), F.sum("n_spam").alias("n_spam"))
     )
     close = F.unix_seconds("hour_start") + HOUR_SECONDS + lateness_seconds
-    now, before = F.unix_seconds("now"), F.unix_seconds("before")
-    newly = totals.join(F.broadcast(marks), how="cross").where(
-        (close < now) & (F.col("before").isNull() | (close >= before))
-    )
+    newly = totals.where(close < F.lit(marks["now"]))
+    if marks["before"] is not None:
+        newly = newly.where(close >= F.lit(marks["before"]))
     write_batch(newly.select("hour_start", "n_messages", "n_spam"), f"{out}/closed", batch_id)
 
 
