@@ -60,24 +60,6 @@ def score(df: DataFrame, model: LinearModel, features: str = "features") -> Data
     )
 
 
-def score_many(df: DataFrame, models: list[LinearModel], keep: list[str], features: str = "features") -> DataFrame:
-    """One row per (input row, model): each model's margin, stacked by ``model_id``."""
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(m.model_id).alias("model_id"), m.margin(features).alias("margin"))
-                for m in models
-            ]
-        )
-    ).alias("_m")
-    out = df.select(*keep, stacked).select(*keep, "_m.model_id", "_m.margin")
-    out = out.withColumn("probability", sigmoid(F.col("margin")))
-    return out.withColumn(
-        "prediction", F.when(F.col("probability") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
-    )
-
-
-
 def word_weights(vectors, models: list[LinearModel]) -> DataFrame:
     """One row per word: ``word`` and ``_w{i} = coefficients_i . vector`` per model.
 

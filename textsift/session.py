@@ -30,12 +30,6 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/textsift/{name}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, pointing at the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/textsift/_lineage")
-
-
 def maybe_broadcast(df: DataFrame, est_bytes: int, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Broadcast ``df`` only when its measured size is under ``limit``.
 
