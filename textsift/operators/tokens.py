@@ -38,21 +38,19 @@ def approx_distinct_tokens(df: DataFrame, text_col: str = "text", rsd: float = 0
     return exploded.agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_tokens"))
 
 
-def top_tokens_per_class(
-    df: DataFrame, k: int = 20, labels: tuple[float, ...] = (0.0, 1.0), text_col: str = "text"
-) -> DataFrame:
-    """The ``k`` most frequent tokens of each class, ties by token in code-point order.
-
-    Each class's top-k is a per-task top-k merged into one (no task ever holds
-    all distinct tokens of a class); only the ``k`` winners are then ranked.
+def top_tokens_per_class(df: DataFrame, k: int = 20, text_col: str = "text", shards: int = 64) -> DataFrame:
+    """The ``k`` most frequent tokens of each label, ties by token in code-point order.
+
+    Exact two-stage top-k in one pass over the token counts: tokens of each
+    label are spread over ``shards`` hash shards, each shard keeps its own
+    top ``k`` (a window limited per shard, so no task holds all distinct
+    tokens of a label), and the at most ``shards * k`` survivors per label are
+    ranked. The global top ``k`` is always among the shard winners.
     """
     counts = token_counts(df, text_col, by=["label"])
-    parts = [
-        counts.where(F.col("label") == F.lit(lab)).orderBy(F.col("n").desc(), F.col("token")).limit(k)
-        for lab in labels
-    ]
-    top = parts[0]
-    for p in parts[1:]:
-        top = top.unionAll(p)
-    w = Window.partitionBy("label").orderBy(F.col("n").desc(), F.col("token"))
-    return top.select("label", F.row_number().over(w).alias("rank"), "token", "n")
+    order = [F.col("n").desc(), F.col("token")]
+    sharded = counts.withColumn("_shard", F.pmod(F.xxhash64("token"), F.lit(shards)))
+    local = sharded.withColumn("_r", F.row_number().over(Window.partitionBy("label", "_shard").orderBy(*order)))
+    local = local.where(F.col("_r") <= k).drop("_r", "_shard")
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select("label", "rank", "token", "n")
