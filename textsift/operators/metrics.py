@@ -22,6 +22,10 @@ from textsift.session import broadcast_if_few
 
 _CONST_GROUP = "_all"
 
+# Up to this many distinct (group, score) rows in all, each group's scores are
+# ordered by one window; beyond it they are cut into score ranges first.
+SINGLE_RANGE_ROWS = 1_000_000
+
 
 def _with_groups(df: DataFrame, group_cols: list[str]) -> tuple[DataFrame, list[str]]:
     if group_cols:
@@ -30,10 +34,15 @@ def _with_groups(df: DataFrame, group_cols: list[str]) -> tuple[DataFrame, list[
 
 
 def _counts_by_score(df: DataFrame, g: list[str], score: str, label: str) -> DataFrame:
-    rows = df.where(F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0))
-    return rows.groupBy(*g, F.col(score).alias("_score")).agg(
-        F.count(F.when(F.col(label) == 1.0, 1)).alias("_p"),
-        F.count(F.when(F.col(label) == 0.0, 1)).alias("_n"),
+    """Positives and negatives per (group, distinct score), combined map-side.
+
+    Rows with a null score or another label count nothing but keep their
+    group present, so every input group appears in the result.
+    """
+    valid = F.col(score).isNotNull()
+    return df.groupBy(*g, F.col(score).alias("_score")).agg(
+        F.count(F.when(valid & (F.col(label) == 1.0), 1)).alias("_p"),
+        F.count(F.when(valid & (F.col(label) == 0.0), 1)).alias("_n"),
     )
 
 
@@ -47,10 +56,15 @@ def _rank_sums(d: DataFrame, g: list[str], buckets: int) -> DataFrame:
         probs = [i / buckets for i in range(1, buckets)]
         bounds = d.groupBy(*g).agg(F.percentile_approx("_score", probs, 10 * buckets).alias("_bounds"))
         d = d.join(broadcast_if_few(bounds), g).withColumn(
-            "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_score")))
+            "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_score"))), F.lit(0))
         ).drop("_bounds")
     else:
-        d = d.withColumn("_bucket", F.lit(0))
+        inside = Window.partitionBy(*g).orderBy(F.col("_score").asc_nulls_first()).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        d = d.withColumn("_n_lower", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+        won = F.col("_p") * (F.col("_n_lower") + F.col("_n") / 2.0)
+        return d.groupBy(*g).agg(F.sum(won).alias("_u"), F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"))
     per_bucket = d.groupBy(*g, "_bucket").agg(F.sum("_n").alias("_bn"))
     before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(
@@ -82,13 +96,9 @@ def _finish(res: DataFrame, g: list[str], df: DataFrame, group_cols: list[str],
         F.col("n_neg").cast("bigint").alias("n_neg"),
     )
     if group_cols:
-        schema = res.schema
-        rows = res.collect()
-        if all_groups:
-            seen = {tuple(r[c] for c in g) for r in rows}
-            missing = [r for r in df.select(*g).distinct().collect() if tuple(r) not in seen]
-            rows += [(*r, None, 0, 0) for r in missing]
-        return spark.createDataFrame(rows, schema)
+        if not all_groups:
+            res = res.where(F.col("n_pos") + F.col("n_neg") > 0)
+        return spark.createDataFrame(res.collect(), res.schema)
     rows = res.drop(_CONST_GROUP).collect()
     row = rows[0] if rows else (None, 0, 0)
     return spark.createDataFrame([tuple(row)], "auc double, n_pos bigint, n_neg bigint")
@@ -101,6 +111,7 @@ def exact_auc(
     group_cols: list[str] | None = None,
     buckets: int = 64,
     all_groups: bool = True,
+    single_range_rows: int = SINGLE_RANGE_ROWS,
 ) -> DataFrame:
     """Exact ROC AUC per group over rows with non-null score and 0/1 label.
 
@@ -111,6 +122,8 @@ def exact_auc(
     df2, g = _with_groups(df, group_cols or [])
     d = _counts_by_score(df2, g, score, label).persist()
     try:
+        if d.count() <= single_range_rows:
+            buckets = 1
         return _finish(_rank_sums(d, g, buckets), g, df2, group_cols or [], all_groups)
     finally:
         d.unpersist()
@@ -131,14 +144,14 @@ def binned_auc(
     and pairs inside one bin count one half.
     """
     df2, g = _with_groups(df, group_cols or [])
-    rows = df2.where(F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0))
-    span = rows.groupBy(*g).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    rows = rows.join(broadcast_if_few(span), g)
+    valid = F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0)
+    span = df2.where(valid).groupBy(*g).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
+    rows = df2.join(broadcast_if_few(span), g, "left")
     width = F.col("_hi") - F.col("_lo")
     b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width * bins), F.lit(bins - 1))).otherwise(0)
-    hist = rows.withColumn("_score", b).groupBy(*g, "_score").agg(
-        F.count(F.when(F.col(label) == 1.0, 1)).alias("_p"),
-        F.count(F.when(F.col(label) == 0.0, 1)).alias("_n"),
+    hist = rows.withColumn("_bin", F.when(valid, b)).groupBy(*g, F.col("_bin").alias("_score")).agg(
+        F.count(F.when(valid & (F.col(label) == 1.0), 1)).alias("_p"),
+        F.count(F.when(valid & (F.col(label) == 0.0), 1)).alias("_n"),
     ).persist()
     try:
         return _finish(_rank_sums(hist, g, 1), g, df2, group_cols or [], all_groups)
