@@ -70,3 +70,11 @@ def test_hourly_stream_matches_lateness_rule(spark, sf0001, landed, scratch):
     closed = {r.hour_start: (r.n_messages, r.n_spam) for r in hourly.read_closed_windows(spark, out).collect()}
     final = {r.hour_start: (r.n_messages, r.n_spam) for r in got.collect()}
     assert closed and all(final[h] == v for h, v in closed.items())
+
+
+def test_score_stream_in_shuffled_arrival_order(spark, odd, tmp_path_factory, scratch):
+    """Rows arriving in any order, retries included, still give one score per message."""
+    base = str(tmp_path_factory.mktemp("odd_landing"))
+    _land_in_pieces(spark, spark.read.parquet(f"{odd}/inbound_sms.parquet"), base, 3)
+    _, out = scoring.start_score_inbound(spark, base, odd, out=f"{scratch}/o", checkpoint=f"{scratch}/c", max_files_per_trigger=1)
+    same(scoring.read_scores(spark, out), inbound.batch_scores(spark, odd))

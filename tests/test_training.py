@@ -108,3 +108,12 @@ def test_shared_vectors_equal_separate_fits(spark, sf0001):
             aucs.append(metrics.exact_auc(scored, "margin", "label").first().auc)
         assert shared[(50, reg)] == pytest.approx(sum(aucs) / 3, rel=1e-9)
     folded.unpersist()
+
+
+def test_holdout_beats_chance(spark, sf001):
+    """Held-out check: the fitted classifier ranks test spam above test ham most of the time."""
+    from textsift.operators import metrics
+
+    scored = training.classifier_fit_holdout(spark, sf001)
+    auc = metrics.exact_auc(scored, "probability", "label").first().auc
+    assert auc > 0.6
