@@ -16,9 +16,25 @@ from textsift.session import maybe_broadcast
 from textsift.sources.ranges import id_range
 
 
+def checked_sum(df: DataFrame, col: str, name: str) -> DataFrame:
+    """64-bit ``sum(col)`` that fails on overflow instead of wrapping, in any ANSI mode.
+
+    ``try_sum`` keeps the plain long addition (code-generated, partial per
+    task) but turns an overflow into null, which is then raised as an error;
+    an empty input sums to 0.
+    """
+    agg = df.agg(F.try_sum(col).alias("_s"), F.count(F.lit(1)).alias("_c"))
+    total = (
+        F.when(F.col("_c") == 0, F.lit(0).cast("bigint"))
+        .when(F.col("_s").isNull(), F.raise_error(F.lit(f"sum of {col} overflows 64 bits")).cast("bigint"))
+        .otherwise(F.col("_s"))
+    )
+    return agg.select(total.alias(name))
+
+
 def range_sum(spark: SparkSession, n: int) -> DataFrame:
-    """``sum(id)`` over ``0..n-1`` as a 64-bit integer; ANSI mode makes overflow fail."""
-    return id_range(spark, n).agg(F.sum("id").cast("bigint").alias("sum_id"))
+    """``sum(id)`` over ``0..n-1`` as a 64-bit integer; overflow fails."""
+    return checked_sum(id_range(spark, n), "id", "sum_id")
 
 
 def range_join_count(spark: SparkSession, n: int, m: int) -> DataFrame:

@@ -1,9 +1,9 @@
 """Streaming jobs bound to the tables under ``root``: each processes all rows present and stops.
 
-Outputs and checkpoints default to folders named after the source path, so
-a rerun over the same tables resumes from its checkpoint (and, with nothing
-new to read, returns the same result) while another set of tables gets a
-fresh stream.
+Outputs and checkpoints default to folders named after the source path and
+the library version, so a rerun over the same tables resumes from its
+checkpoint (and, with nothing new to read, returns the same result) while
+another set of tables, or another version of the jobs, gets a fresh stream.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textsift import __version__
 from textsift.session import output_path
 from textsift.sources.tables import table_stream_path
 from textsift.streaming import corpus, hourly, recall, scoring
 
 
 def _where(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{root.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
     return output_path(spark, f"{name}/{tag}/table"), output_path(spark, f"{name}/{tag}/checkpoint")
 
 
