@@ -78,7 +78,7 @@ def test_bucket_count_does_not_change_exact_auc(spark, sf001):
     one = {r.filter_version: r.auc for r in metrics.exact_auc(fs, "score", "label", ["filter_version"], buckets=1).collect()}
     many = {
         r.filter_version: r.auc
-        for r in metrics.exact_auc(fs, "score", "label", ["filter_version"], buckets=16, single_range_rows=0).collect()
+        for r in metrics.exact_auc(fs, "score", "label", ["filter_version"], buckets=16, single_range_rows=500).collect()
     }
     assert one == pytest.approx(many)
 

@@ -15,10 +15,12 @@ counted first and only broadcast under a fixed row limit.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textsift.session import broadcast_if_few
+from textsift.session import broadcast_if_few, maybe_broadcast
 
 _CONST_GROUP = "_all"
 
@@ -55,7 +57,8 @@ def _rank_sums(d: DataFrame, g: list[str], buckets: int) -> DataFrame:
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         bounds = d.groupBy(*g).agg(F.percentile_approx("_score", probs, 10 * buckets).alias("_bounds"))
-        d = d.join(broadcast_if_few(bounds), g).withColumn(
+        bounds = maybe_broadcast(bounds, bounds.count() * (8 * buckets + 64))
+        d = d.join(bounds, g).withColumn(
             "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_score"))), F.lit(0))
         ).drop("_bounds")
     else:
@@ -117,13 +120,19 @@ def exact_auc(
 
     Label 1.0 is positive. ``auc`` is null when a group lacks a class;
     ``n_pos``/``n_neg`` count the positive and negative rows. The result (one
-    row per group) is computed eagerly.
+    row per group) is computed eagerly. Above ``single_range_rows`` distinct
+    (group, score) rows, each group is cut into at least ``buckets`` score
+    ranges, more as the table grows, so a range averages a quarter of
+    ``single_range_rows`` rows.
     """
     df2, g = _with_groups(df, group_cols or [])
     d = _counts_by_score(df2, g, score, label).persist()
     try:
-        if d.count() <= single_range_rows:
+        n = d.count()
+        if n <= single_range_rows:
             buckets = 1
+        elif buckets > 1:
+            buckets = max(buckets, 4 * math.ceil(n / max(1, single_range_rows)))
         return _finish(_rank_sums(d, g, buckets), g, df2, group_cols or [], all_groups)
     finally:
         d.unpersist()
