@@ -1,11 +1,17 @@
 """Physical plans: broadcasts where sizes are known, pushdown, pruning, no Python workers."""
 
+import contextlib
+import io
+
 from textsift.plans import cars, corpus, inbound
 from textsift.operators.ranges import range_join_count
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_range_join_broadcasts_small_side(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from textsift.operators.embed import VectorTable
@@ -16,12 +17,6 @@ HOUR_SECONDS = 3600
 DEFAULT_LATENESS_SECONDS = 24 * HOUR_SECONDS
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _emit_closed(spark: SparkSession, out: str, batch_id: int, lateness_seconds: int) -> None:
     """Append the windows that closed during ``batch_id`` with their final counts."""
     progress = spark.read.parquet(f"{out}/progress").where(F.col(BATCH_COLUMN) <= batch_id)
@@ -29,11 +24,14 @@ def _emit_closed(spark: SparkSession, out: str, batch_id: int, lateness_seconds:
         F.unix_seconds(F.max("arrived_until")).alias("now"),
         F.unix_seconds(F.max(F.when(F.col(BATCH_COLUMN) < batch_id, F.col("arrived_until")))).alias("before"),
     ).first()
-    if marks["now"] is None or not _path_exists(spark, f"{out}/partials"):
+    if marks["now"] is None:
+        return
+    try:
+        partials = spark.read.parquet(f"{out}/partials")
+    except AnalysisException:
         return
     totals = (
-        spark.read.parquet(f"{out}/partials")
-        .where(F.col(BATCH_COLUMN) <= batch_id)
+        partials.where(F.col(BATCH_COLUMN) <= batch_id)
         .groupBy("hour_start")
         .agg(F.sum("n_messages").alias("n_messages"), F.sum("n_spam").alias("n_spam"))
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textsift.operators.embed import VectorTable
 from textsift.operators.scoring import load_model, score_documents
