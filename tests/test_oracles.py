@@ -23,7 +23,8 @@ def test_matches_duckdb(spark, sf001, mod, const):
     assert_same(job(spark, sf001), sf001, getattr(mod, const), digits=7)
 
 
-@pytest.mark.parametrize("mod,const", [p for p in _cases() if p.id in {"corpus_ingest", "inbound_distinct_messages", "score_messages", "sender_spam_share", "marker_label_conflicts"}])
+@pytest.mark.parametrize("mod,const", list(_cases()))
 def test_matches_duckdb_on_odd_rows(spark, odd, mod, const):
+    """The same agreement on the small tables with nulls, repeated rows and shuffled order."""
     job = getattr(mod, const[: -len("_DUCKDB")].lower())
     assert_same(job(spark, odd), odd, getattr(mod, const), digits=7)
