@@ -19,6 +19,7 @@ PLAN_MODULES = ["cars", "ranges", "corpus", "filters", "inbound", "features", "t
 
 
 def jobs() -> dict:
+    """Every public job in textsift.plans that takes (spark, root), by name."""
     found = {}
     for m in PLAN_MODULES:
         mod = importlib.import_module(f"textsift.plans.{m}")
@@ -30,6 +31,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> None:
+    """Parse the command line, run the job and print or write its result."""
     registry = jobs()
     parser = argparse.ArgumentParser(prog="textsift", description="Run a textsift job over a folder of tables.")
     parser.add_argument("job", choices=sorted(registry))

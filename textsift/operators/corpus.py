@@ -46,14 +46,17 @@ def label_records(records: DataFrame, marker: str = SPAM_MARKER, mode: str = "li
 
 
 def message_text(records: DataFrame) -> DataFrame:
+    """Records with their last non-empty tab field as ``text``."""
     return records.select(*KEY, last_nonempty_field("value").alias("text"))
 
 
 def marker_labels(records: DataFrame, marker: str = SPAM_MARKER) -> DataFrame:
+    """Records with their whole-line marker label."""
     return records.select(*KEY, marker_label("value", marker).alias("label"))
 
 
 def length_holdout(records: DataFrame) -> DataFrame:
+    """Records with UTF-16 text length and length-based split."""
     text = last_nonempty_field("value")
     return records.select(
         *KEY, utf16_length(text).alias("text_length"), length_split(text).alias("split")

@@ -27,6 +27,7 @@ CAR_CYL_MEANS_SQL = (
 
 
 def project(df: DataFrame, *cols: str) -> DataFrame:
+    """The given columns of every row."""
     return df.select(*cols)
 
 
@@ -41,10 +42,12 @@ def derive_scaled(df: DataFrame, col: str, factor: float, name: str) -> DataFram
 
 
 def weight_in_tons(cars: DataFrame) -> DataFrame:
+    """Car, weight and weight in metric tons."""
     return derive_scaled(cars.select("car", "wt"), "wt", TON_FACTOR, "wt_ton")
 
 
 def sql_gear_filter(spark: SparkSession, cars: DataFrame, max_gear: int = 5) -> DataFrame:
+    """Cars with at most ``max_gear`` gears, through SQL over the ``cars`` view."""
     return query_view(spark, cars, CAR_VIEW, GEAR_FILTER_SQL, max_gear=max_gear)
 
 

@@ -45,6 +45,7 @@ def load_models(models: DataFrame) -> list[LinearModel]:
 
 
 def check_width(model: LinearModel, width: int) -> None:
+    """Fail when a model's weights do not match the feature width."""
     if len(model.coefficients) != width:
         raise ValueError(
             f"model {model.model_id} has {len(model.coefficients)} coefficients, features have {width}"

@@ -12,6 +12,7 @@ MIN_COUNT = 5
 
 
 def with_tokens(df: DataFrame, text_col: str = "text", out: str = "tokens") -> DataFrame:
+    """``df`` plus its token list column."""
     return df.withColumn(out, tokens(text_col))
 
 

@@ -9,6 +9,7 @@ from textsift.sources.tables import read_table
 
 
 def cars(spark: SparkSession, root: str) -> DataFrame:
+    """The car-spec table under its declared schema."""
     return read_table(spark, root, "car_specs")
 
 
@@ -18,38 +19,47 @@ def typed_car_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mpg_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Car name and fuel economy of every row (repeats and nulls kept)."""
     return explore.project(cars(spark, root), "car", "mpg")
 
 
 def low_mpg_filter(spark: SparkSession, root: str, threshold: float = 18.0) -> DataFrame:
+    """Cars whose mpg is strictly below ``threshold``; null mpg never passes."""
     return explore.filter_below(cars(spark, root), "mpg", threshold)
 
 
 def weight_in_tons(spark: SparkSession, root: str) -> DataFrame:
+    """Each car's weight converted to metric tons with the fixed factor 0.45."""
     return explore.weight_in_tons(cars(spark, root))
 
 
 def sql_gear_filter(spark: SparkSession, root: str, max_gear: int = 5) -> DataFrame:
+    """Car names and gears with at most ``max_gear`` gears, queried in SQL over a named view."""
     return explore.sql_gear_filter(spark, cars(spark, root), max_gear)
 
 
 def mean_weight_by_cyl(spark: SparkSession, root: str) -> DataFrame:
+    """Mean known weight per cylinder count (null cylinders form one group)."""
     return explore.group_mean(cars(spark, root), "cyl", "wt", "avg_wt")
 
 
 def weight_count_by_cyl(spark: SparkSession, root: str) -> DataFrame:
+    """Number of cars with a known weight per cylinder count."""
     return explore.group_count(cars(spark, root), "cyl", "wt", "n_wt")
 
 
 def cyl_frequency_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Cylinder counts ranked by their number of cars with a known weight, most first."""
     return explore.frequency_rank(weight_count_by_cyl(spark, root), "cyl", "n_wt")
 
 
 def car_cyl_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean mpg and weight per exact car name and cylinder count (the notebook's SQL aggregate)."""
     return explore.car_cyl_means(spark, cars(spark, root))
 
 
 def first_cars(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """A preview of ``n`` car rows."""
     return explore.first_rows(cars(spark, root), n)
 
 

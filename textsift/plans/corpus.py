@@ -16,6 +16,7 @@ from textsift.sources.lines import read_corpus_lines, record_lines
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
+    """Corpus record lines: headers dropped, one trailing carriage return removed."""
     return record_lines(read_corpus_lines(spark, root))
 
 
@@ -32,34 +33,42 @@ def corpus_ingest(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def line_scan(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record line of the corpus exports, values otherwise untouched."""
     return records(spark, root)
 
 
 def marker_label(spark: SparkSession, root: str, marker: str = "spam") -> DataFrame:
+    """Spam (1.0) or ham (0.0) per record from searching the whole line for ``marker``."""
     return corpus.marker_labels(records(spark, root), marker)
 
 
 def message_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's message body: its last non-empty tab-separated field."""
     return corpus.message_text(records(spark, root))
 
 
 def length_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's UTF-16 text length and its length-based train/test split."""
     return corpus.length_holdout(records(spark, root))
 
 
 def class_partition(spark: SparkSession, root: str, class_label: float = 1.0) -> DataFrame:
+    """The labelled records of one class (spam by default) with text and split."""
     return corpus.class_partition(labelled(spark, root), class_label)
 
 
 def cached_split_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per split and class, from train and test sets kept for repeated passes."""
     return corpus.cached_split_counts(labelled(spark, root))
 
 
 def test_split_union(spark: SparkSession, root: str) -> DataFrame:
+    """The test set: spam test records followed by ham test records, every row kept."""
     return corpus.test_split_union(labelled(spark, root))
 
 
 def marker_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose whole-line label disagrees with their class field."""
     return corpus.label_conflicts(records(spark, root))
 
 

@@ -25,6 +25,7 @@ REG_PARAMS = (0.00001, 0.001, 0.1)
 
 
 def training_records(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled corpus records of the training split."""
     return labelled(spark, root).where(F.col("split") == "train")
 
 
@@ -36,6 +37,7 @@ def corpus_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_vocabulary(spark: SparkSession, root: str, min_count: int = tokens.MIN_COUNT) -> DataFrame:
+    """Tokens seen at least ``min_count`` times in the training records, with counts."""
     return tokens.vocabulary(training_records(spark, root), min_count=min_count)
 
 
@@ -47,21 +49,25 @@ def corpus_features(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def vector_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per split, token occurrences and how many the supplied word vectors know."""
     vectors = VectorTable.measure(read_table(spark, root, "word_vectors"))
     return token_coverage(labelled(spark, root), vectors, by=["split"])
 
 
 def fold_assign(spark: SparkSession, root: str, k: int = folds.NUM_FOLDS, seed: int = 42) -> DataFrame:
+    """Each training record's cross-validation fold: seeded, random, sizes within one."""
     train = training_records(spark, root).select(*KEY)
     return folds.assign_folds(train, KEY, k=k, seed=seed).select(*KEY, "fold")
 
 
 def stratified_fold_assign(spark: SparkSession, root: str, k: int = folds.NUM_FOLDS, seed: int = 42) -> DataFrame:
+    """Folds balanced within each class, so every fold holds both classes when it can."""
     train = training_records(spark, root).select(*KEY, "label")
     return folds.assign_folds(train, KEY, k=k, seed=seed, strata=["label"]).select(*KEY, "label", "fold")
 
 
 def class_token_ranking(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent tokens of spam and of ham training records."""
     return tokens.top_tokens_per_class(training_records(spark, root), k=k)
 
 
@@ -72,6 +78,7 @@ def _training_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_logistic_features(spark: SparkSession, root: str, reg_param: float = 0.1) -> DataFrame:
+    """One logistic fit on the training features: weights and objective."""
     return regularization_path(spark, root, (reg_param,)).drop("reg_param")
 
 
@@ -92,6 +99,7 @@ def regularization_path(spark: SparkSession, root: str, reg_params=REG_PARAMS) -
 
 
 def score_test_split(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Every test record scored by a supplied model, with its true label."""
     vectors = VectorTable.measure(read_table(spark, root, "word_vectors"))
     model = load_model(read_table(spark, root, "classifier_models"), model_id)
     test = labelled(spark, root).where(F.col("split") == "test")

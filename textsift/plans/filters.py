@@ -12,10 +12,12 @@ DEFAULT_FILTER_VERSION = "nb-2026.2"
 
 
 def filter_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The filter-score table under its declared schema."""
     return read_table(spark, root, "filter_scores")
 
 
 def one_version(spark: SparkSession, root: str, filter_version: str) -> DataFrame:
+    """The scores of one filter version."""
     return filter_scores(spark, root).where(F.col("filter_version") == filter_version)
 
 
@@ -25,6 +27,7 @@ def roc_auc(spark: SparkSession, root: str, filter_version: str = DEFAULT_FILTER
 
 
 def class_recall(spark: SparkSession, root: str, filter_version: str = DEFAULT_FILTER_VERSION) -> DataFrame:
+    """Per true class, the share of one version's reviewed rows classified correctly."""
     return metrics.class_recall(one_version(spark, root, filter_version))
 
 
@@ -34,10 +37,12 @@ def correct_prediction_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roc_auc_by_filter_version(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC AUC of each filter version against reviewer labels."""
     return metrics.exact_auc(filter_scores(spark, root), "score", "label", ["filter_version"])
 
 
 def class_recall_by_filter_version(spark: SparkSession, root: str) -> DataFrame:
+    """Per version and true class, the share of reviewed rows classified correctly."""
     return metrics.class_recall(filter_scores(spark, root), group_cols=["filter_version"])
 
 

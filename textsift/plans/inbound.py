@@ -24,6 +24,7 @@ MESSAGE_COLUMNS = ["sender", "sent_at", "received_at"]
 
 
 def inbound_sms(spark: SparkSession, root: str) -> DataFrame:
+    """The inbound feed under its declared schema, retries included."""
     return read_table(spark, root, "inbound_sms")
 
 
@@ -33,10 +34,12 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_vectors(spark: SparkSession, root: str) -> VectorTable:
+    """The supplied word vectors with their measured size."""
     return VectorTable.measure(read_table(spark, root, "word_vectors"))
 
 
 def embedded_messages(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
+    """Distinct messages with their mean supplied word vector."""
     return embed(messages(spark, root), ["msg_id"], word_vectors(spark, root), keep=keep, prepartition=False)
 
 
@@ -58,10 +61,12 @@ def inbound_distinct_messages(spark: SparkSession, root: str, out: str | None =
 
 
 def inbound_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the inbound feed as stored."""
     return inbound_sms(spark, root).agg(F.count(F.lit(1)).alias("n"))
 
 
 def tokenize_messages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct message and token position."""
     return tokens.token_positions(messages(spark, root), ["msg_id"])
 
 
@@ -71,10 +76,12 @@ def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct message's token counts and mean supplied word vector."""
     return embedded_messages(spark, root)
 
 
 def score_messages(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Each distinct message's raw prediction, probability and class under a supplied model."""
     s = scored_messages(spark, root, model_id)
     return s.select(
         "msg_id",
@@ -85,6 +92,7 @@ def score_messages(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL
 
 
 def batch_scores(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Distinct messages with sender, times, probability and prediction under a supplied model."""
     s = scored_messages(spark, root, model_id, keep=MESSAGE_COLUMNS)
     return s.select(
         "msg_id", F.lit(model_id).alias("model_id"), *MESSAGE_COLUMNS, "probability", "prediction"
@@ -112,14 +120,17 @@ def batch_score_inbound(
 
 
 def sender_spam_share(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Per exact sender, messages, predicted spam and its share."""
     return inbound.sender_spam_share(scored_messages(spark, root, model_id, keep=["sender"]))
 
 
 def top_spam_senders(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID, k: int = 10) -> DataFrame:
+    """The ``k`` senders with the most predicted spam."""
     return inbound.top_spam_senders(scored_messages(spark, root, model_id, keep=["sender"]), k)
 
 
 def hourly_spam_volume(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Messages and predicted spam per UTC hour of sending."""
     return inbound.hourly_volume(scored_messages(spark, root, model_id, keep=["sent_at"]))
 
 

@@ -9,19 +9,23 @@ from textsift.sources.ranges import id_range, range_bounds
 
 
 def range_source(spark: SparkSession, root: str) -> DataFrame:
+    """The integers from 0 up to the 'source' bound."""
     return id_range(spark, range_bounds(spark, root, "source")["n"])
 
 
 def range_sum(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of the 'sum' workload's range as a 64-bit integer."""
     return ranges.range_sum(spark, range_bounds(spark, root, "sum")["n"])
 
 
 def range_join_count(spark: SparkSession, root: str) -> DataFrame:
+    """Matches of the 'join' workload's large range joined to its small range."""
     b = range_bounds(spark, root, "join")
     return ranges.range_join_count(spark, b["n"], b["m"])
 
 
 def range_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first ``k`` ids of the 'preview' workload's range."""
     b = range_bounds(spark, root, "preview")
     return ranges.range_preview(spark, b["n"], b["k"])
 

@@ -24,20 +24,24 @@ def _where(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
 
 
 def stream_corpus_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest corpus lines as a stream into the labelled, split table."""
     out, ck = _where(spark, "stream_corpus_ingest", root)
     return corpus.stream_corpus_ingest(spark, table_stream_path(root, "corpus_lines"), out, ck)
 
 
 def stream_class_recall(spark: SparkSession, root: str) -> DataFrame:
+    """Keep per-version, per-class recall current as scored rows stream in."""
     out, ck = _where(spark, "stream_class_recall", root)
     return recall.stream_class_recall(spark, table_stream_path(root, "filter_scores"), out, ck)
 
 
 def stream_score_inbound(spark: SparkSession, root: str) -> DataFrame:
+    """Score each inbound message once as the feed streams in."""
     out, ck = _where(spark, "stream_score_inbound", root)
     return scoring.stream_score_inbound(spark, table_stream_path(root, "inbound_sms"), root, out, ck)
 
 
 def stream_hourly_spam_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly message and spam counts from the streamed feed, with a lateness bound."""
     out, ck = _where(spark, "stream_hourly_spam_counts", root)
     return hourly.stream_hourly_spam_counts(spark, table_stream_path(root, "inbound_sms"), root, out, ck)

@@ -24,6 +24,7 @@ def record_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_corpus_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw corpus-line table under its declared schema."""
     return read_table(spark, root, "corpus_lines")
 
 

@@ -35,6 +35,7 @@ def schema_of(name: str) -> StructType:
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

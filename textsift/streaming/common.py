@@ -21,12 +21,14 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
 
 
 def locations(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders, defaulting to the shared folder."""
     out = out or output_path(spark, name)
     checkpoint = checkpoint or output_path(spark, f"_streams/{name}")
     return out, checkpoint
 
 
 def start(writer, trigger: str, checkpoint: str) -> StreamingQuery:
+    """Start a stream writer with its checkpoint and trigger."""
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger == "available":
         writer = writer.trigger(availableNow=True)

@@ -115,5 +115,6 @@ def read_closed_windows(spark: SparkSession, out: str) -> DataFrame:
 def stream_hourly_spam_counts(
     spark: SparkSession, source: str, vectors_root: str, out: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
+    """Process the feed under ``source`` and return the current hourly counts."""
     _, out = start_hourly_counts(spark, source, vectors_root, out=out, checkpoint=checkpoint)
     return read_hourly_counts(spark, out)

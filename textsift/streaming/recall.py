@@ -43,5 +43,6 @@ def start_class_recall(
 
 
 def stream_class_recall(spark: SparkSession, source: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Process every scored row under ``source`` and return the running recall table."""
     _, out = start_class_recall(spark, source, out, checkpoint)
     return spark.read.parquet(out)

@@ -62,6 +62,7 @@ def start_score_inbound(
 
 
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
+    """The scored table written by the scoring stream, without its batch column."""
     return spark.read.parquet(out).drop(BATCH_COLUMN).select(
         "msg_id", "model_id", *MESSAGE_COLUMNS, "probability", "prediction"
     )
@@ -70,5 +71,6 @@ def read_scores(spark: SparkSession, out: str) -> DataFrame:
 def stream_score_inbound(
     spark: SparkSession, source: str, vectors_root: str, out: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
+    """Process every message under ``source`` and return the scored table."""
     _, out = start_score_inbound(spark, source, vectors_root, out=out, checkpoint=checkpoint)
     return read_scores(spark, out)
