@@ -25,9 +25,16 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+# Optional session setting naming a sub-folder for one run's outputs, so that
+# separate runs (e.g. a timing run) never resume or replace each other's tables.
+NAMESPACE_CONF = "textsift.namespace"
+
+
 def output_path(spark: SparkSession, name: str) -> str:
     """Default location of a job's output table under the shared folder."""
-    return f"{shared_dir(spark)}/textsift/{name}"
+    ns = spark.conf.get(NAMESPACE_CONF, "") or ""
+    prefix = f"{shared_dir(spark)}/textsift"
+    return f"{prefix}/{ns.strip('/')}/{name}" if ns else f"{prefix}/{name}"
 
 
 def maybe_broadcast(df: DataFrame, est_bytes: int, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
