@@ -117,3 +117,53 @@ def test_holdout_beats_chance(spark, sf001):
     scored = training.classifier_fit_holdout(spark, sf001)
     auc = metrics.exact_auc(scored, "probability", "label").first().auc
     assert auc > 0.6
+
+
+def test_learned_embedding_is_mean_over_all_tokens(spark, sf0001):
+    """Word2Vec's transform equals the mean-vector embedding with its own vectors."""
+    from pyspark.ml.functions import vector_to_array
+
+    from textsift.operators.embed import VectorTable, embed
+
+    key = ["file_name", "line_no"]
+    records = training.corpus_with_words(spark, sf0001)
+    model = classifier.fit_word_vectors(records.where("split = 'train'"), key, 20, seed=11)
+    vectors = VectorTable.measure(
+        model.getVectors().select("word", F.transform(vector_to_array("vector"), lambda x: x.cast("float")).alias("vector"))
+    )
+    mine = {(r.file_name, r.line_no): r.features for r in embed(records, key, vectors).collect()}
+    theirs = model.transform(records.select(*key, F.col("words").alias("_words")))
+    for r in theirs.select(*key, vector_to_array("_features").alias("f")).collect():
+        assert r.f == pytest.approx(mine[(r.file_name, r.line_no)], rel=1e-5, abs=1e-6)
+
+
+def test_grid_search_agrees_with_stock_cross_validator(spark, sf0001):
+    """On the same folds, the shared-vector search gives stock CrossValidator's mean AUCs."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    from textsift.operators import folds
+
+    key = ["file_name", "line_no"]
+    train = training.corpus_with_words(spark, sf0001).where("split = 'train'").select(*key, "words", "label")
+    ours = {
+        r.reg_param: r.mean_auc
+        for r in classifier.cross_validate(train, key, vector_sizes=(30,), reg_params=(0.001, 0.1), k=3, seed=9).collect()
+    }
+    folded = folds.assign_folds(train, key, k=3, seed=9, strata=["label"])
+    ordered = folded.select(*key, F.col("words").alias("_words"), "label", "fold").repartition(1, *key).sortWithinPartitions(*key)
+    w2v = classifier.word2vec(30, 9, 1)
+    reg = LogisticRegression(
+        featuresCol="_features", labelCol="label", standardization=True, maxIter=classifier.MAX_ITER, tol=classifier.TOL
+    )
+    grid = ParamGridBuilder().addGrid(reg.regParam, [0.001, 0.1]).build()
+    cv = CrossValidator(
+        estimator=Pipeline(stages=[w2v, reg]),
+        estimatorParamMaps=grid,
+        evaluator=BinaryClassificationEvaluator(labelCol="label", numBins=0),
+        foldCol="fold",
+    )
+    stock = cv.fit(ordered).avgMetrics
+    assert [ours[0.001], ours[0.1]] == pytest.approx(stock, rel=1e-6)
