@@ -24,8 +24,12 @@ def jobs() -> dict:
     for m in PLAN_MODULES:
         mod = importlib.import_module(f"textsift.plans.{m}")
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == mod.__name__ and params[:2] == ["spark", "root"] and not name.startswith("_"):
+            sig = inspect.signature(fn)
+            params = list(sig.parameters)
+            returns_frame = sig.return_annotation in ("DataFrame", "'DataFrame'") or getattr(
+                sig.return_annotation, "__name__", ""
+            ) == "DataFrame"
+            if fn.__module__ == mod.__name__ and params[:2] == ["spark", "root"] and returns_frame and not name.startswith("_"):
                 found.setdefault(name, fn)
     return found
 
