@@ -78,3 +78,19 @@ def test_score_stream_in_shuffled_arrival_order(spark, odd, tmp_path_factory, sc
     _land_in_pieces(spark, spark.read.parquet(f"{odd}/inbound_sms.parquet"), base, 3)
     _, out = scoring.start_score_inbound(spark, base, odd, out=f"{scratch}/o", checkpoint=f"{scratch}/c", max_files_per_trigger=1)
     same(scoring.read_scores(spark, out), inbound.batch_scores(spark, odd))
+
+
+def test_bounded_dedup_state_with_retry_horizon(spark, sf0001, landed, scratch):
+    """With arrivals in received_at order, a watermark-bounded state still scores each message once."""
+    _, out = scoring.start_score_inbound(
+        spark,
+        f"{landed}/inbound_sms",
+        sf0001,
+        out=f"{scratch}/o",
+        checkpoint=f"{scratch}/c",
+        retry_horizon="30 days",
+        max_files_per_trigger=1,
+    )
+    got = scoring.read_scores(spark, out)
+    assert got.count() == got.select("msg_id").distinct().count()
+    same(got, inbound.batch_scores(spark, sf0001))
