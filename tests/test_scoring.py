@@ -34,3 +34,39 @@ def test_embedding_of_known_and_unknown_tokens(spark):
         4: (0, 0, [0.0, 0.0]),
         5: (2, 2, [1.0, 2.0]),
     }
+
+
+def test_shuffle_join_fallback_gives_same_results(spark, sf0001):
+    """Beyond the broadcast limit the word table is joined by shuffle; results do not change."""
+    import contextlib
+    import dataclasses
+    import io
+
+    from textsift.operators.embed import VectorTable, embed
+    from textsift.operators.scoring import score_documents
+    from textsift.plans import corpus
+
+    vectors = VectorTable.measure(read_table(spark, sf0001, "word_vectors"))
+    huge = dataclasses.replace(vectors, est_bytes=10**15)
+    model = load_model(read_table(spark, sf0001, "classifier_models"), "sms-lr-2026-06")
+    docs = corpus.labelled(spark, sf0001)
+    key = ["file_name", "line_no"]
+    want_emb = {(r.file_name, r.line_no): r.features for r in embed(docs, key, vectors).collect()}
+    want_score = {(r.file_name, r.line_no): r.margin for r in score_documents(docs, key, vectors, [model]).collect()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        emb = embed(docs, key, huge)
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            emb.explain()
+        assert "BroadcastHashJoin" not in plan.getvalue()
+        got_emb = {(r.file_name, r.line_no): r.features for r in emb.collect()}
+        got_score = {(r.file_name, r.line_no): r.margin for r in score_documents(docs, key, huge, [model]).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got_emb.keys() == want_emb.keys()
+    for k, v in want_emb.items():
+        assert got_emb[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
+    for k, v in want_score.items():
+        assert got_score[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
