@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from textsift.llm.attention_quality import fit_quality, score_quality
 from textsift.llm.labelled import held_out
 from textsift.llm.mixing import mix_sources
+from textsift.llm.passages import shared_passages
 from textsift.llm.quality_rules import accepted, quality_counts, safe_levels
+from textsift.llm.segmentation import sample_segmentations
 from textsift.llm.simhash import near_duplicates
 from textsift.llm.stages import staged
 from textsift.llm.token_cache import count_tokens
-from textsift.llm.toxicity import fit_toxicity, score_toxicity
+from textsift.llm.toxicity import fit_toxicity, toxic_probability
 from textsift.session import output_path
 
 CONTEXT_TOKENS = 4_096
@@ -27,14 +29,18 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def piece_model() -> str:
+    """The 32k-piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document under the 32k-piece vocabulary, and whether they overrun a context window.
 
     The cache belongs to the folder, so a second run over it encodes only texts that are new.
     """
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     cache = output_path(spark, f"token-counts/{hashlib.sha256(root.encode()).hexdigest()[:16]}")
-    counted = count_tokens(table(spark, root, "documents"), tokenizer, cache)
+    counted = count_tokens(table(spark, root, "documents"), piece_model(), cache)
     return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
@@ -61,7 +67,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity score; a quarter of the labels is held out from fitting."""
     docs, labels, out = table(spark, root, "documents"), table(spark, root, "labels"), held_out("doc_id", 4, 2)
-    return _predicted(score_toxicity(docs, fit_toxicity(docs, labels.where(~out))), out)
+    score = toxic_probability(fit_toxicity(docs, labels.where(~out)))
+    return _predicted(docs.select(F.col("doc_id").alias("id"), score.alias("score")), out)
 
 
 def _predicted(scored: DataFrame, out: Column) -> DataFrame:
@@ -92,3 +99,13 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & accepted(levels)).alias("kept"),
     )
+
+
+def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Two different sampled segmentations of every document, for training that should not depend on one."""
+    return sample_segmentations(table(spark, root, "documents"), piece_model()).withColumnRenamed("id", "doc_id")
+
+
+def document_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with an earlier one."""
+    return shared_passages(table(spark, root, "documents")).withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})

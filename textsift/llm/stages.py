@@ -24,3 +24,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def text_bytes(column: str = "text") -> Column:
     """The UTF-8 bytes of a text column, a null counting as an empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
+
+
+def numbered(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``docs``, staged, with a column that numbers its rows, and that column's name, which none of the others has."""
+    column = "row"
+    while column.lower() in map(str.lower, docs.columns):
+        column += "_"
+    return staged(docs.withColumn(column, F.monotonically_increasing_id()), name), column

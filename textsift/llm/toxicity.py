@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.functions import pandas_udf
 
 from textsift.llm.labelled import labelled_sample
 from textsift.llm.stages import text_bytes
@@ -92,18 +92,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> S
     return fit_ftrl(list(sample.text), list(sample.label))
 
 
-def score_toxicity(docs: DataFrame, weights: SparseWeights, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id, score`` of every row: the probability, 0 to 1, that its whole text is toxic.
+def toxic_probability(weights: SparseWeights, text_column: str = "text") -> Column:
+    """The probability, 0 to 1, that a row's whole text is toxic; a null text is an empty one, scored by the bias alone."""
+    shared = SparkSession.active().sparkContext.broadcast(weights)
 
-    A null text is an empty one and gets the score of the bias alone. Repeated
-    rows each give a row.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @pandas_udf("double")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         score = shared.value.scorer()
         for batch in batches:
-            yield pd.DataFrame({"id": batch.id, "score": [score(text) for text in batch.text]}, columns=["id", "score"])
+            yield pd.Series([score(text) for text in batch], dtype="float64")
 
-    texts = docs.select(F.col(id_column).alias("id"), text_bytes(text_column).alias("text"))
-    return texts.mapInPandas(rows, f"id {docs.schema[id_column].dataType.simpleString()}, score double")
+    return scored(text_bytes(text_column))
