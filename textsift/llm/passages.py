@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
-from textsift.llm.stages import text_bytes
+from textsift.llm.stages import staged, text_bytes
 from textsift.llm.words import mix, word_ids
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -168,7 +168,8 @@ def shared_passages(
 
     found = texts.mapInPandas(seed_rows, "id long, at int, seed long, first boolean")
     firsts = found.where("first").groupBy("seed").agg(F.min("id").alias("first_id"), F.min_by("at", "id").alias("first_at"), F.max("id").alias("last_id"))
-    firsts = firsts.where("first_id < last_id").drop("last_id")
+    # read back from files, the shared seeds are shuffled for the join itself, where Spark can split a very common one
+    firsts = staged(firsts.where("first_id < last_id").drop("last_id"), "shared-seeds")
     matches = found.select("id", "at", "seed").join(firsts, "seed").where("id > first_id")
     pairs = matches.groupBy("id", "first_id").agg(F.sort_array(F.collect_list(F.struct("at", "first_at"))).alias("m")).where(F.size("m") > 1)
     chains = pairs.select("id", "first_id", F.col("m.at").alias("own_at"), F.col("m.first_at").alias("first_at")).mapInPandas(

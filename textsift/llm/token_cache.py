@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsift.llm.stages import staged
 from textsift.session import broadcast_if_few
 
 CACHE_SCHEMA = "text_digest binary, tokenizer_digest string, n_tokens long"
@@ -80,4 +81,6 @@ def count_tokens(
     # with few misses this sends their texts alone through the shuffle that finds one copy of each
     texts = rows.select("text_digest", "content").join(broadcast_if_few(missing), "text_digest", "left_semi")
     texts.dropDuplicates(["text_digest"]).mapInPandas(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
-    return rows.select("id", "n_bytes", "text_digest").join(stored(), "text_digest", "left").select("id", "n_bytes", "n_tokens")
+    # read back from files, the counts are shuffled for the join itself, where Spark can split a text with very many copies
+    known = staged(stored(), "token-counts")
+    return rows.select("id", "n_bytes", "text_digest").join(known, "text_digest", "left").select("id", "n_bytes", "n_tokens")
