@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from textsift.llm.words import mix
 
-GROUP_CHARS = 4_000_000  # of the texts that are worked on together
+GROUP_CHARS = 3_000_000  # of the texts that are worked on together
 # A word with the spaces before it; very long ones in parts, which keeps lattices small.
 SPACED_WORD = re.compile(" {0,50}[^ ]{1,200}| {1,50}")
 NEGLIGIBLE = -45.0  # log-probability of a set of paths that double precision cannot tell from none
@@ -66,7 +66,7 @@ class Vocabulary:
                 hashes = hashes * HASH_FACTOR + column
             scores = [-math.log(3 + max(0.0, -score if score > -1e8 else 0.0)) if ranked else score for _, _, score in own]
             order = np.argsort(hashes)
-            self.by_length[length] = hashes[order], np.array([i for i, _, _ in own], np.int32)[order], np.array(scores)[order]
+            self.by_length[length] = hashes[order], np.array([i for i, _, _ in own], np.int32)[order], np.array(scores, np.float32)[order]
 
     def spell(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids, with a character that is no piece (a negative number) given by its bytes, or else as unknown."""
@@ -94,7 +94,7 @@ class WordLattices:
         self.start = np.cumsum(lengths) - lengths
         ends = np.repeat(self.start + lengths, lengths)
         left = (ends - np.arange(len(codes))).astype(np.int16)  # characters from a state to its word's end
-        at, hashes, edges = np.arange(len(codes)), np.zeros(len(codes), np.uint64), []
+        at, hashes, edges = np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.uint64), []
         for length, (known, ids, scores) in vocabulary.by_length.items():
             inside = left[at] >= length
             at, hashes = at[inside], hashes[inside]
@@ -106,7 +106,7 @@ class WordLattices:
             if length == 1:
                 odd = np.setdiff1d(at, edges[0][0], assume_unique=True) if edges else at
                 width = 1 + (codes[odd] > 0x7F).astype(int) + (codes[odd] > 0x7FF) + (codes[odd] > 0xFFFF)
-                edges.append((odd, 1, -codes[odd].astype(np.int32) - 1, width * vocabulary.least))
+                edges.append((odd, 1, -codes[odd].astype(np.int32) - 1, (width * vocabulary.least).astype(np.float32)))
         # states by their distance from the word's end, the order of the backward pass
         counts = np.zeros(len(codes), np.int64)
         for own, *_ in edges:
@@ -115,24 +115,27 @@ class WordLattices:
         self.first_edge = np.zeros(len(codes), np.int64)
         self.first_edge[order] = heads = np.cumsum(counts[order]) - counts[order]
         self.source, self.piece = np.zeros(total, np.int32), np.zeros(total, np.int32)
-        to, score, free = np.zeros(total, np.int32), np.zeros(total), self.first_edge.copy()
+        to, score, free = np.zeros(total, np.int32), np.zeros(total, np.float32), self.first_edge.copy()
         for own, length, ids, scores in edges:
             place = free[own]
             self.source[place], to[place], self.piece[place], score[place] = own, own + length, ids, scores
             free[own] += 1
+        del edges, free, hashes, at
         at_end = to == ends[self.source]
-        below, log_sum = np.where(at_end, len(codes), to), np.zeros(len(codes) + 1)
+        below, log_sum = np.where(at_end, np.int32(len(codes)), to), np.zeros(len(codes) + 1)
         levels = np.searchsorted(left[order], np.arange(1, int(left.max()) + 2))
         for a, b in zip(levels.tolist(), levels[1:].tolist()):
             if a < b:
                 first, last = heads[a], heads[b] if b < len(heads) else total
                 log_sum[order[a:b]] = np.logaddexp.reduceat(score[first:last] + log_sum[below[first:last]], heads[a:b] - first)
         self.log_share = score + log_sum[below] - log_sum[self.source]
-        share = np.exp(self.log_share)
-        running = np.cumsum(share)
-        self.upto = running - np.repeat(running[heads] - share[heads], counts[order])
+        del score
+        self.upto = np.exp(self.log_share)
+        first = self.upto[heads]
+        np.cumsum(self.upto, out=self.upto)
+        self.upto -= np.repeat(self.upto[heads] - first, counts[order])
         self.upto[heads + counts[order] - 1] = np.inf
-        self.next = np.where(at_end, -1, to)
+        self.next = np.where(at_end, np.int32(-1), to)
 
     def walk(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path through each word, as edges one after another, and where each word's edges begin."""
