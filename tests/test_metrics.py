@@ -23,9 +23,9 @@ def scored(spark):
     return spark.createDataFrame(SCORED, "score double, label double, prediction double")
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 64])
-def test_exact_auc_with_tie(spark, buckets):
-    row = metrics.exact_auc(scored(spark), "score", "label", buckets=buckets, single_range_rows=0).first()
+@pytest.mark.parametrize("ranges", [1, 2, 64])
+def test_exact_auc_with_tie(spark, ranges):
+    row = metrics.exact_auc(scored(spark), "score", "label", ranges=ranges).first()
     assert row.auc == pytest.approx(9.5 / 12)
     assert (row.n_pos, row.n_neg) == (3, 4)
 
@@ -37,11 +37,11 @@ def test_recall_not_precision(spark):
 
 
 def test_groups_without_scored_rows_are_kept(spark):
-    rows = [("a", 0.9, 1.0), ("a", 0.1, 0.0), ("b", None, 1.0), ("c", 0.5, None)]
+    rows = [("a", 0.9, 1.0), ("a", 0.1, 0.0), ("b", None, 1.0), ("c", 0.5, None), (None, 0.2, 1.0), (None, 0.7, 0.0)]
     df = spark.createDataFrame(rows, "g string, score double, label double")
-    for limit in (0, 10**6):
-        got = {r.g: (r.auc, r.n_pos, r.n_neg) for r in metrics.exact_auc(df, "score", "label", ["g"], single_range_rows=limit).collect()}
-        assert got == {"a": (1.0, 1, 1), "b": (None, 0, 0), "c": (None, 0, 0)}
+    for ranges in (1, 5):
+        got = {r.g: (r.auc, r.n_pos, r.n_neg) for r in metrics.exact_auc(df, "score", "label", ["g"], ranges=ranges).collect()}
+        assert got == {"a": (1.0, 1, 1), "b": (None, 0, 0), "c": (None, 0, 0), None: (0.0, 1, 1)}
 
 
 def test_one_class_and_empty(spark):
@@ -73,12 +73,12 @@ def test_binned_auc_within_one_percent(spark, sf001):
         assert abs(b.auc - e.auc) <= 0.01 * e.auc
 
 
-def test_bucket_count_does_not_change_exact_auc(spark, sf001):
+def test_range_count_does_not_change_exact_auc(spark, sf001):
     fs = filters.filter_scores(spark, sf001)
-    one = {r.filter_version: r.auc for r in metrics.exact_auc(fs, "score", "label", ["filter_version"], buckets=1).collect()}
+    one = {r.filter_version: r.auc for r in metrics.exact_auc(fs, "score", "label", ["filter_version"], ranges=1).collect()}
     many = {
         r.filter_version: r.auc
-        for r in metrics.exact_auc(fs, "score", "label", ["filter_version"], buckets=16, single_range_rows=500).collect()
+        for r in metrics.exact_auc(fs, "score", "label", ["filter_version"], ranges=16).collect()
     }
     assert one == pytest.approx(many)
 

@@ -89,12 +89,12 @@ def embed(
 
 
 def token_coverage(docs: DataFrame, vectors: VectorTable, by: list[str], text_col: str = "text") -> DataFrame:
-    """Token occurrences and those known to the vector table, per ``by`` group."""
-    exploded = docs.select(*by, F.explode(tokens(text_col)).alias("_token"))
+    """Token occurrences and those known to the vector table, per ``by`` group; a group without tokens has 0 of them."""
+    exploded = docs.select(*by, F.explode_outer(tokens(text_col)).alias("_token"))
     words = maybe_broadcast(vectors.df.select("word"), vectors.est_bytes)
     joined = exploded.join(words, exploded["_token"] == words["word"], "left")
     agg = joined.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_tokens"), F.count("word").alias("n_known")
+        F.count("_token").alias("n_tokens"), F.count("word").alias("n_known")
     )
     return agg.select(
         *by,

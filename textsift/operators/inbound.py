@@ -11,10 +11,10 @@ TOP_SENDERS = 10
 def distinct_messages(inbound: DataFrame) -> DataFrame:
     """One row per ``msg_id``. Retries repeat the whole row, so any copy will do.
 
-    The aggregate combines copies map-side before the shuffle, and leaves
-    the result hash-partitioned by ``msg_id`` for later per-message work.
+    One shuffle brings copies together, where whole rows are compared without
+    sorting, and leaves the result partitioned by ``msg_id`` for later work.
     """
-    return inbound.dropDuplicates(["msg_id"])
+    return inbound.repartition("msg_id").distinct()
 
 
 def sender_spam_share(scored: DataFrame) -> DataFrame:

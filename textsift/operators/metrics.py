@@ -15,20 +15,14 @@ counted first and only broadcast under a fixed row limit.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textsift.session import broadcast_if_few, maybe_broadcast
+from textsift.session import broadcast_if_few
 
 _CONST_GROUP = "_all"
 
-# Up to this many distinct (group, score) rows in all, each group's scores are
-# ordered by one window; beyond it they are cut into score ranges first.
-SINGLE_RANGE_ROWS = 1_000_000
-
-
 def _with_groups(df: DataFrame, group_cols: list[str]) -> tuple[DataFrame, list[str]]:
     if group_cols:
         return df, list(group_cols)
@@ -48,36 +42,28 @@ def _counts_by_score(df: DataFrame, g: list[str], score: str, label: str) -> Dat
     )
 
 
-def _rank_sums(d: DataFrame, g: list[str], buckets: int) -> DataFrame:
+def _rank_sums(d: DataFrame, g: list[str]) -> DataFrame:
     """Per group: U (pairs won, ties half), P and N from per-score counts ``d``.
 
-    ``d`` should be materialised (persisted) by the caller: it is read by the
-    bound, bucket-total and per-score passes.
+    ``d`` is sorted into ranges, one a partition, and persisted, as its ranges are
+    read twice: for their totals, and for the running counts inside them.
     """
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = d.groupBy(*g).agg(F.percentile_approx("_score", probs, 10 * buckets).alias("_bounds"))
-        bounds = maybe_broadcast(bounds, bounds.count() * (8 * buckets + 64))
-        d = d.join(bounds, g).withColumn(
-            "_bucket", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_score"))), F.lit(0))
-        ).drop("_bounds")
-    else:
-        inside = Window.partitionBy(*g).orderBy(F.col("_score").asc_nulls_first()).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        d = d.withColumn("_n_lower", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-        won = F.col("_p") * (F.col("_n_lower") + F.col("_n") / 2.0)
-        return d.groupBy(*g).agg(F.sum(won).alias("_u"), F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"))
-    per_bucket = d.groupBy(*g, "_bucket").agg(F.sum("_n").alias("_bn"))
-    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
-        *g, "_bucket", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_n_lower_buckets")
+    totals = d.groupBy(*g, "_range").agg(F.sum("_n").alias("_range_n"))
+    before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    lower = totals.select(
+        *[F.col(c).alias(f"_of_{i}") for i, c in enumerate(g)],
+        F.col("_range").alias("_of_range"),
+        F.coalesce(F.sum("_range_n").over(before), F.lit(0)).alias("_n_ranges"),
+    )
+    inside = Window.partitionBy(*g, "_range").orderBy(F.col("_score").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    inside = Window.partitionBy(*g, "_bucket").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_n_lower_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    d = d.join(broadcast_if_few(per_bucket), [*g, "_bucket"])
-    won = F.col("_p") * (F.col("_n_lower_buckets") + F.col("_n_lower_inside") + F.col("_n") / 2.0)
-    return d.groupBy(*g).agg(
+    d = d.withColumn("_n_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    same = F.col("_range") == F.col("_of_range")
+    for i, c in enumerate(g):
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{i}"))
+    won = F.col("_p") * (F.col("_n_ranges") + F.col("_n_inside") + F.col("_n") / 2.0)
+    return d.join(broadcast_if_few(lower), same).groupBy(*g).agg(
         F.sum(won).alias("_u"), F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg")
     )
 
@@ -112,28 +98,24 @@ def exact_auc(
     score: str,
     label: str,
     group_cols: list[str] | None = None,
-    buckets: int = 64,
+    ranges: int | None = None,
     all_groups: bool = True,
-    single_range_rows: int = SINGLE_RANGE_ROWS,
 ) -> DataFrame:
     """Exact ROC AUC per group over rows with non-null score and 0/1 label.
 
     Label 1.0 is positive. ``auc`` is null when a group lacks a class;
     ``n_pos``/``n_neg`` count the positive and negative rows. The result (one
-    row per group) is computed eagerly. Above ``single_range_rows`` distinct
-    (group, score) rows, each group is cut into at least ``buckets`` score
-    ranges, more as the table grows, so a range averages a quarter of
-    ``single_range_rows`` rows.
+    row per group, a null key being a group too) is computed eagerly. Distinct
+    scores are sorted into ``ranges`` ranges, by default as many as a shuffle has
+    partitions, so that no task holds a whole group.
     """
     df2, g = _with_groups(df, group_cols or [])
-    d = _counts_by_score(df2, g, score, label).persist()
+    d = _counts_by_score(df2, g, score, label)
+    order = [*g, F.col("_score").asc_nulls_first()]
+    d = d.repartitionByRange(ranges, *order) if ranges else d.repartitionByRange(*order)
+    d = d.withColumn("_range", F.spark_partition_id()).persist()
     try:
-        n = d.count()
-        if n <= single_range_rows:
-            buckets = 1
-        elif buckets > 1:
-            buckets = max(buckets, 4 * math.ceil(n / max(1, single_range_rows)))
-        return _finish(_rank_sums(d, g, buckets), g, df2, group_cols or [], all_groups)
+        return _finish(_rank_sums(d, g), g, df2, group_cols or [], all_groups)
     finally:
         d.unpersist()
 
@@ -155,7 +137,11 @@ def binned_auc(
     df2, g = _with_groups(df, group_cols or [])
     valid = F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0)
     span = df2.where(valid).groupBy(*g).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    rows = df2.join(broadcast_if_few(span), g, "left")
+    span = span.withColumnsRenamed({c: f"_of_{i}" for i, c in enumerate(g)})
+    same = F.lit(True)
+    for i, c in enumerate(g):
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{i}"))
+    rows = df2.join(broadcast_if_few(span), same, "left")
     width = F.col("_hi") - F.col("_lo")
     b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width * bins), F.lit(bins - 1))).otherwise(0)
     hist = rows.withColumn("_bin", F.when(valid, b)).groupBy(*g, F.col("_bin").alias("_score")).agg(
@@ -163,7 +149,7 @@ def binned_auc(
         F.count(F.when(valid & (F.col(label) == 0.0), 1)).alias("_n"),
     ).persist()
     try:
-        return _finish(_rank_sums(hist, g, 1), g, df2, group_cols or [], all_groups)
+        return _finish(_rank_sums(hist.withColumn("_range", F.lit(0)), g), g, df2, group_cols or [], all_groups)
     finally:
         hist.unpersist()
 

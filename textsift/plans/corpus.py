@@ -27,7 +27,7 @@ def labelled(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the labelled, split corpus table (replacing any earlier run) and return it."""
-    out = out or output_path(spark, "corpus_ingest")
+    out = out or output_path(spark, "corpus_ingest", root)
     labelled(spark, root).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

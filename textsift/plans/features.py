@@ -43,7 +43,7 @@ def training_vocabulary(spark: SparkSession, root: str, min_count: int = tokens.
 
 def corpus_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the feature table of all labelled records, for repeated classifier fits."""
-    out = out or output_path(spark, "corpus_features")
+    out = out or output_path(spark, "corpus_features", root)
     corpus_feature_table(spark, root).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

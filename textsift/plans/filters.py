@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsift.operators import metrics
@@ -51,6 +51,47 @@ def roc_auc_binned(spark: SparkSession, root: str, bins: int = 1000) -> DataFram
     return metrics.binned_auc(filter_scores(spark, root), "score", "label", ["filter_version"], bins=bins)
 
 
+def precision_at_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and F1 of each version when it flags reviewed rows scored above each of its scores."""
+    score = F.when(~F.isnan("score"), F.col("score")).alias("threshold")
+    reviewed = filter_scores(spark, root).where(F.col("label").isNotNull())
+    counts = reviewed.groupBy("filter_version", score).agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1.0).alias("hits"))
+    version = Window.partitionBy("filter_version")
+    above = version.orderBy(F.col("threshold").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    rows = counts.select(
+        "filter_version",
+        "threshold",
+        F.coalesce(F.sum("n").over(above), F.lit(0)).alias("n_flagged"),
+        F.coalesce(F.sum("hits").over(above), F.lit(0)).alias("n_hits"),
+        F.sum("hits").over(version).alias("n_spam"),
+    )
+    return rows.where(F.col("threshold").isNotNull()).select(
+        "filter_version",
+        "threshold",
+        "n_flagged",
+        "n_hits",
+        F.try_divide("n_hits", "n_flagged").alias("precision"),
+        F.try_divide("n_hits", "n_spam").alias("recall"),
+        F.try_divide(2 * F.col("n_hits"), F.col("n_flagged") + F.col("n_spam")).alias("f1"),
+    )
+
+
+def filter_version_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    """For each two versions, the messages that both judged, by their verdicts and what reviewers found."""
+    scores = filter_scores(spark, root)
+    judged = scores.where(F.col("prediction").isNotNull()).groupBy("msg_id", "filter_version")
+    verdicts = judged.agg(F.max((F.col("prediction") == 1.0).cast("double")).alias("verdict"))
+    a = verdicts.select("msg_id", F.col("filter_version").alias("version_a"), F.col("verdict").alias("verdict_a"))
+    b = verdicts.select("msg_id", F.col("filter_version").alias("version_b"), F.col("verdict").alias("verdict_b"))
+    reviews = scores.groupBy("msg_id").agg(
+        F.max(F.col("label") == 1.0).alias("spam"), F.max(F.col("label") == 0.0).alias("ham")
+    )
+    both = a.join(b, "msg_id").where("version_a < version_b").join(reviews, "msg_id")
+    return both.groupBy("version_a", "version_b", "verdict_a", "verdict_b").agg(
+        F.count("*").alias("n_messages"), F.count_if("spam").alias("n_spam"), F.count_if("ham").alias("n_ham")
+    )
+
+
 def _auc_duckdb(where: str, group: str | None) -> str:
     g = f"{group}, " if group else ""
     part = f"PARTITION BY {group} " if group else ""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from textsift.operators import inbound, metrics, tokens
 from textsift.operators.embed import VectorTable, embed
-from textsift.operators.scoring import load_model, score_documents
+from textsift.operators.scoring import load_model, load_models, score_documents
 from textsift.session import output_path
 from textsift.sources.tables import read_table
 
@@ -55,9 +55,10 @@ def scored_messages(
 
 def inbound_distinct_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the feed without gateway retries, one row per msg_id, and return it."""
-    out = out or output_path(spark, "inbound_distinct_messages")
-    messages(spark, root).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    out = out or output_path(spark, "inbound_distinct_messages", root)
+    distinct = messages(spark, root)
+    distinct.write.mode("overwrite").parquet(out)
+    return spark.read.schema(distinct.schema).parquet(out)
 
 
 def inbound_row_count(spark: SparkSession, root: str) -> DataFrame:
@@ -107,15 +108,15 @@ def batch_score_inbound(
     The table is partitioned by ``model_id`` and written with dynamic partition
     overwrite, so a rerun for one model replaces only that model's rows.
     """
-    out = out or output_path(spark, "batch_score_inbound")
+    out = out or output_path(spark, "batch_score_inbound", root)
+    scores = batch_scores(spark, root, model_id)
     (
-        batch_scores(spark, root, model_id)
-        .write.mode("overwrite")
+        scores.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("model_id")
         .parquet(out)
     )
-    written = spark.read.parquet(out).where(F.col("model_id") == model_id)
+    written = spark.read.schema(scores.schema).parquet(out).where(F.col("model_id") == model_id)
     return written.select("msg_id", "model_id", *MESSAGE_COLUMNS, "probability", "prediction")
 
 
@@ -124,6 +125,25 @@ def sender_spam_share(spark: SparkSession, root: str, model_id: str = DEFAULT_MO
     return inbound.sender_spam_share(scored_messages(spark, root, model_id, keep=["sender"]))
 
 
+def sender_label_agreement(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """Per sender, the reviewed messages and the share on which a supplied model agrees with the reviewer."""
+    reviewed = inbound.distinct_messages(read_table(spark, root, "reviewed_sms")).where(F.col("label").isNotNull())
+    model = load_model(read_table(spark, root, "classifier_models"), model_id)
+    scored = score_documents(reviewed, ["msg_id"], word_vectors(spark, root), [model], keep=["sender", "label"], prepartition=False)
+    agreed = F.count_if(F.col("prediction") == F.col("label"))
+    counts = scored.groupBy("sender").agg(F.count("*").alias("n_reviewed"), agreed.alias("n_agreed"))
+    return counts.withColumn("agreement", F.col("n_agreed") / F.col("n_reviewed"))
+
+
+def model_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplied model and UTC month of sending, the distinct messages and their mean spam probability."""
+    models = load_models(read_table(spark, root, "classifier_models"))
+    sent = messages(spark, root).where(F.col("sent_at").isNotNull())
+    scored = score_documents(sent, ["msg_id"], word_vectors(spark, root), models, keep=["sent_at"], prepartition=False)
+    month = F.trunc(F.to_utc_timestamp("sent_at", F.current_timezone()), "month").alias("month_start")
+    return scored.groupBy("model_id", month).agg(F.count("*").alias("n_messages"), F.avg("probability").alias("mean_probability"))
+
+
 def top_spam_senders(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID, k: int = 10) -> DataFrame:
     """The ``k`` senders with the most predicted spam."""
     return inbound.top_spam_senders(scored_messages(spark, root, model_id, keep=["sender"]), k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,13 @@ def shared_dir(spark: SparkSession) -> str:
 NAMESPACE_CONF = "textsift.namespace"
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Default location of a job's output table under the shared folder."""
+def output_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Default location of a job's output table under the shared folder.
+
+    Each input folder ``root`` has outputs of its own.
+    """
+    if root is not None:
+        name = f"{name}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
     ns = spark.conf.get(NAMESPACE_CONF, "") or ""
     prefix = f"{shared_dir(spark)}/textsift"
     return f"{prefix}/{ns.strip('/')}/{name}" if ns else f"{prefix}/{name}"

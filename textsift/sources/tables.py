@@ -16,6 +16,7 @@ SCHEMAS: dict[str, str] = {
         "msg_id bigint, filter_version string, scored_at timestamp, "
         "score double, prediction double, label double"
     ),
+    "reviewed_sms": "msg_id bigint, sender string, sent_at timestamp, text string, label double",
     "word_vectors": "word string, vector array<float>",
     "classifier_models": (
         "model_id string, vector_size int, reg_param double, intercept double, "
