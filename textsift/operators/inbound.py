@@ -11,10 +11,11 @@ TOP_SENDERS = 10
 def distinct_messages(inbound: DataFrame) -> DataFrame:
     """One row per ``msg_id``. Retries repeat the whole row, so any copy will do.
 
-    One shuffle brings copies together, where whole rows are compared without
-    sorting, and leaves the result partitioned by ``msg_id`` for later work.
+    The aggregate combines copies map-side before the shuffle, and leaves
+    the result hash-partitioned by ``msg_id`` for later per-message work. Unlike
+    ``distinct`` it lets the scan skip the columns that a job does not use.
     """
-    return inbound.repartition("msg_id").distinct()
+    return inbound.dropDuplicates(["msg_id"])
 
 
 def sender_spam_share(scored: DataFrame) -> DataFrame:
