@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from textsift.llm.words import mix
 
-GROUP_CHARS = 1_500_000  # of the texts that are worked on together
+GROUP_CHARS = 400_000  # of the texts that are worked on together
 # A word with the spaces before it; very long ones in parts, which keeps lattices small.
 SPACED_WORD = re.compile(" {0,50}[^ ]{1,200}| {1,50}")
 NEGLIGIBLE = -45.0  # log-probability of a set of paths that double precision cannot tell from none
