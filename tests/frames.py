@@ -11,6 +11,7 @@ TABLES = [
     "corpus_lines",
     "inbound_sms",
     "filter_scores",
+    "reviewed_sms",
     "word_vectors",
     "classifier_models",
     "car_specs",

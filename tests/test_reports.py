@@ -56,6 +56,9 @@ def test_report_and_refit(spark, sf0001, scratch):
 
     best = training.best_model_refit(spark, sf0001, seed=7, model_out=f"{scratch}/model").first()
     assert (best.vector_size, best.reg_param) == (report.best_vector_size, report.best_reg_param)
+    scores = [training.score_with_saved_classifier(spark, sf0001, f"{scratch}/model", f"{scratch}/{x}").collect() for x in "ab"]
+    assert len(scores[0]) == inbound.messages(spark, sf0001).count()
+    assert sorted(scores[0]) == sorted(scores[1])
     model = PipelineModel.load(f"{scratch}/model")
     words = training.corpus_with_words(spark, sf0001).select(F.col("words").alias("_words"))
     assert model.transform(words).count() == words.count()

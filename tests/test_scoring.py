@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from textsift.operators.inbound import campaigns
 from textsift.operators.scoring import load_model, score
 from textsift.plans import features
 from textsift.sources.tables import read_table
@@ -70,3 +71,11 @@ def test_shuffle_join_fallback_gives_same_results(spark, sf0001):
         assert got_emb[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
     for k, v in want_score.items():
         assert got_score[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
+def test_campaigns_ignore_case_numbers_and_white_space(spark):
+    # made-up messages for this test
+    sent = [(f"s{i}", f" Win {i}00  now\t", 1.0 if i else None) for i in range(3)] + [(None, "WIN 7 now", 0.0), ("s1", "win 8 now", 0.0)]
+    rows = sent + [("s1", "hi", None), ("s2", "hi", None), ("s1", " ", 1.0), ("s2", None, 1.0), ("s3", "alone", 1.0)]
+    found = campaigns(spark.createDataFrame(rows, "sender string, text string, label double"), 2).collect()
+    assert sorted(map(tuple, found)) == [("hi", 2, 2, None), ("win 0 now", 5, 3, 0.5)]

@@ -27,6 +27,26 @@ def sender_spam_share(scored: DataFrame) -> DataFrame:
     return agg.select("sender", "n_messages", "n_spam", (F.col("n_spam") / F.col("n_messages")).alias("spam_share"))
 
 
+def campaigns(messages: DataFrame, min_senders: int) -> DataFrame:
+    """Texts that at least ``min_senders`` different senders sent, and the share of their labelled messages that are spam.
+
+    Texts count as one when they agree in lower case with every number read as 0
+    and every run of white space as one space. Counts are taken per text and sender
+    first, so a text that half the feed repeats is spread over its senders.
+    """
+    text = F.regexp_replace(F.regexp_replace(F.lower("text"), "[0-9]+", "0"), r"[ \t\n\r\f\x0B]+", " ")
+    known = messages.select(F.trim(text).alias("campaign_text"), "sender", "label").where("campaign_text <> ''")
+    by_sender = known.groupBy("campaign_text", "sender").agg(
+        F.count("*").alias("n"), F.count("label").alias("labelled"), F.count_if(F.col("label") == 1.0).alias("spam")
+    )
+    found = by_sender.groupBy("campaign_text").agg(
+        F.sum("n").alias("n_messages"),
+        F.count("sender").alias("n_senders"),
+        F.try_divide(F.sum("spam"), F.sum("labelled")).alias("spam_share"),
+    )
+    return found.where(F.col("n_senders") >= min_senders)
+
+
 def top_spam_senders(scored: DataFrame, k: int = TOP_SENDERS) -> DataFrame:
     """The ``k`` non-null senders with the most predicted spam, ties by sender.
 

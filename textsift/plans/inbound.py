@@ -144,6 +144,12 @@ def model_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
     return scored.groupBy("model_id", month).agg(F.count("*").alias("n_messages"), F.avg("probability").alias("mean_probability"))
 
 
+def campaign_text_clusters(spark: SparkSession, root: str, min_senders: int = 5) -> DataFrame:
+    """Reviewed texts sent by ``min_senders`` senders or more, apart from case, numbers and white space, with their spam share."""
+    reviewed = inbound.distinct_messages(read_table(spark, root, "reviewed_sms"))
+    return inbound.campaigns(reviewed, min_senders)
+
+
 def top_spam_senders(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID, k: int = 10) -> DataFrame:
     """The ``k`` senders with the most predicted spam."""
     return inbound.top_spam_senders(scored_messages(spark, root, model_id, keep=["sender"]), k)
@@ -239,6 +245,13 @@ BATCH_SCORE_INBOUND_DUCKDB = f"""
 SELECT msg_id, '{DEFAULT_MODEL_ID}' AS model_id, sender, sent_at, received_at, probability, prediction
 FROM ({DUCKDB_SCORED})
 """
+CAMPAIGN_TEXT_CLUSTERS_DUCKDB = f"""
+WITH m AS (SELECT DISTINCT msg_id, sender, label, {DUCKDB_LOWER.format(t="text")} AS t FROM reviewed_sms),
+c AS (SELECT sender, label, trim(regexp_replace(regexp_replace(t, '[0-9]+', '0', 'g'), '[ \\t\\n\\r\\f\\v]+', ' ', 'g'), ' ') AS campaign_text FROM m)
+SELECT campaign_text, count(*) AS n_messages, count(DISTINCT sender) AS n_senders,
+       count(*) FILTER (WHERE label = 1.0) / nullif(count(label), 0) AS spam_share
+FROM c WHERE campaign_text <> '' GROUP BY campaign_text HAVING count(DISTINCT sender) >= 5
+"""
 SENDER_SPAM_SHARE_DUCKDB = f"""
 SELECT sender, CAST(count(*) AS BIGINT) AS n_messages, CAST(count(*) FILTER (WHERE prediction = 1.0) AS BIGINT) AS n_spam,
        count(*) FILTER (WHERE prediction = 1.0) / count(*) AS spam_share
