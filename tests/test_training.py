@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textsift.operators import classifier
+from textsift.operators.corpus import KEY
 from textsift.plans import features, training
 
 
@@ -167,3 +168,17 @@ def test_grid_search_agrees_with_stock_cross_validator(spark, sf0001):
     )
     stock = cv.fit(ordered).avgMetrics
     assert [ours[0.001], ours[0.1]] == pytest.approx(stock, rel=1e-6)
+
+
+def test_saved_classifier_is_trained_only_when_missing(spark, sf0001, scratch, monkeypatch):
+    train = training.corpus_with_words(spark, sf0001).where("split = 'train'").select(*KEY, "words", "label")
+    fits = []
+
+    def refit(spark, root, model_out):
+        fits.append(model_out)
+        classifier.fit_classifier(train, KEY, 10, 0.001, 1).pipeline().write().save(model_out)
+
+    monkeypatch.setattr(training, "best_model_refit", refit)
+    first, second = (training.saved_classifier(spark, scratch) for _ in range(2))
+    assert len(fits) == 1
+    assert first.stages[1].coefficients == second.stages[1].coefficients
