@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from textsift.llm.components import connected_components
 from textsift.llm.imatch import add_fingerprints, compare, fit_lexicon, likeness
-from textsift.llm.passages import common_words, remove_passages, shared_passages, without_words
+from textsift.llm.passages import common_words, covering, remove_passages, run_hashes, shared_passages, without_words
 from textsift.llm.simhash import fingerprint, linked_fingerprints, near_duplicates
 from textsift.llm.words import word_ids
 
@@ -85,6 +85,35 @@ def test_shared_passages_are_found_and_cut(spark):
     assert without_words(" a b\nc  d ", [(1, 2), (3, 9)]) == " a\nc "
 
 
+def test_passage_is_found_though_earlier_documents_hold_its_parts(spark):
+    passage = words(1, 80)
+    parts = [passage[:45], passage[35:]]
+    texts = [words(10 + i, 30) + part + words(30 + i, 30) for i, part in enumerate([*parts, passage, *parts, passage])]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert (5, 30, 110, 2, 30, 110) in {tuple(r)[:6] for r in found}
+    assert {r.id for r in found} == {5}
+
+
+def test_run_hashes_are_equal_for_equal_runs_only():
+    draw = np.random.default_rng(3)
+    values = draw.integers(0, 2, 300).astype("<u2")
+    for length in (1, 5, 8, 50):
+        runs = [tuple(values[i : i + length]) for i in range(len(values) - length + 1)]
+        hashes = run_hashes(values, length).tolist()
+        assert len(hashes) == len(runs) and len(set(zip(hashes, runs))) == len(set(hashes)) == len(set(runs))
+
+
+def test_few_passages_cover_all_words():
+    draw = random.Random(4)
+    for _ in range(300):
+        spans = [(a, a + draw.randint(5, 12)) for a in (draw.randrange(60) for _ in range(draw.randrange(12)))]
+        known = [(a, a + 15) for a in (draw.randrange(60) for _ in range(draw.randrange(3)))]
+        kept = covering(spans, known)
+        held = lambda found: {i for a, b in found for i in range(a, b)}
+        assert held(kept + known) == held(spans + known)
+        assert all(sum(a <= i < b for a, b in kept) <= 2 for i in range(80))
+
+
 def test_fingerprints_follow_the_edit(spark):
     texts = [words(i, 200) for i in range(30)]
     rows = [(i, " ".join(t), " ".join(t[:140] + texts[i - 1][:60]), " ".join(texts[i - 1])) for i, t in enumerate(texts)]

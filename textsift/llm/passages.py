@@ -6,6 +6,11 @@ passage in many documents gives one link per document, not one per pair. The
 seeds that two documents share are chained: a chain goes forward in both texts,
 gains by every seed and pays for gaps. What stands between the seeds of a chain,
 and on either side of it, is then aligned word by word.
+
+The first document with a seed need not have the whole passage around it. Where a
+document's shared seeds follow one another closely, all its runs of a passage's
+least length are therefore looked up too, each in the first document that has the
+whole run. So no passage that is the same word for word is missed.
 """
 
 from __future__ import annotations
@@ -51,6 +56,62 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at.astype(np.int32), runs[at].view(np.int64), first
 
 
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash for each run of ``length`` words, put together from runs whose lengths are powers of two."""
+    count = len(words) - length + 1
+    if count < 1:
+        return np.zeros(0, np.int64)
+    part, size, done = mix(words.astype(np.uint64) + np.uint64(1)), 1, 0
+    runs = np.zeros(count, np.uint64)
+    while done < length:
+        if length & size:
+            runs = mix(runs * np.uint64(3) + part[done : done + count])
+            done += size
+        if done < length:
+            part = mix(part[:-size] * np.uint64(3) + part[size:])
+            size *= 2
+    return runs.view(np.int64)
+
+
+def stretches(at: np.ndarray) -> list[tuple[int, int]]:
+    """Where words may be shared, given the ordered places of shared seeds: from the first word up to the end.
+
+    Within a shared passage, seeds are at most ``NEIGHBOURS`` apart, and the
+    outer ones are nearer than that to its ends.
+    """
+    breaks = np.flatnonzero(np.diff(at) > NEIGHBOURS) + 1
+    starts, lasts = at[np.concatenate([[0], breaks])], at[np.concatenate([breaks - 1, [-1]])]
+    return [(max(a - NEIGHBOURS + 1, 0), b + SEED_WORDS + NEIGHBOURS - 1) for a, b in zip(starts.tolist(), lasts.tolist())]
+
+
+def joined(at: np.ndarray, first_id: np.ndarray, first_at: np.ndarray, length: int) -> list[tuple[int, int, int, int, int]]:
+    """Passages made of equal runs of ``length`` words: start and end, the other document, start and end there."""
+    order = np.lexsort((at, at - first_at, first_id))
+    at, first_id, first_at = at[order], first_id[order], first_at[order]
+    apart = (np.diff(first_id) != 0) | (np.diff(at - first_at) != 0) | (np.diff(at) > length)
+    heads = np.concatenate([[0], np.flatnonzero(apart) + 1])
+    lasts = np.concatenate([heads[1:] - 1, [len(at) - 1]])
+    return list(zip(*(x.tolist() for x in (at[heads], at[lasts] + length, first_id[heads], first_at[heads], first_at[lasts] + length))))
+
+
+def covering(passages: list[tuple[int, ...]], known: list[tuple[int, int]]) -> list[tuple[int, ...]]:
+    """As few of ``passages`` as hold every word that they hold together, without those inside a ``known`` one."""
+    reach, left = -1, []
+    for start, _, end, passage in sorted([(a, 0, b, None) for a, b in known] + [(p[0], 1, p[1], p) for p in passages], key=lambda x: x[:3]):
+        if passage is None:
+            reach = max(reach, end)
+        elif end > reach:
+            left.append(passage)
+    kept, upto, best = [], -1, None
+    for passage in left:
+        if best and passage[0] > upto:
+            kept.append(best)
+            upto, best = best[1], None
+        if passage[1] > max(upto, best[1] if best else -1):
+            best = passage
+    return kept + [best] if best else kept
+
+
 def chain(own: np.ndarray, other: np.ndarray) -> list[list[int]]:
     """Split matches, given by their positions in two texts, into chains that go forward in both.
 
@@ -129,6 +190,7 @@ def shared_passages(
     A passage has ``min_words`` words or more, of which both texts share at least
     ``min_common``; ``common`` is that share. Earlier means a smaller id, and ids
     are whole numbers. Words count from 0, the end being the word after the last.
+    Every word of a passage that an earlier document has word for word is listed.
     Overlapping passages may be listed, as parts of a text can come from different
     documents. Null and short texts have none, rows with a null id are passed over,
     and rows that share an id are aligned each in turn. Passages that repeat within
@@ -166,11 +228,42 @@ def shared_passages(
                     rows.append((row.id, start + row.own_skip, end + row.own_skip, row.first_id, from_ + row.first_skip, upto + row.first_skip, same))
             yield pd.DataFrame(rows, columns=["id", "start_word", "end_word", "first_id", "first_start", "first_end", "common"])
 
+    def stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for id_, at, words in batch.itertuples(index=False):
+                parts = [(a, words[2 * a : 2 * b]) for a, b in stretches(at) if min(b, len(words) // 2) - a >= min_words]
+                if parts:
+                    rows.append((id_, *map(list, zip(*parts))))
+            yield pd.DataFrame(rows, columns=["id", "starts", "parts"])
+
+    def run_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for id_, starts, parts in batch.itertuples(index=False):
+                runs = [run_hashes(np.frombuffer(part, "<u2"), min_words) for part in parts]
+                at, runs = np.concatenate([np.arange(len(r)) + a for a, r in zip(starts, runs)]), np.concatenate(runs)
+                first = np.zeros(len(at), bool)
+                first[np.unique(runs, return_index=True)[1]] = True
+                yield pd.DataFrame({"id": id_, "at": at, "run": runs, "first": first})
+
+    def joined_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for id_, at, first_id, first_at, starts, ends in batch.itertuples(index=False):
+                known = [] if starts is None else list(zip(starts.tolist(), ends.tolist()))
+                rows += [(id_, *found, 1.0) for found in covering(joined(at, first_id, first_at, min_words), known)]
+            yield pd.DataFrame(rows, columns=["id", "start_word", "end_word", "first_id", "first_start", "first_end", "common"])
+
+    def with_first(found: DataFrame, key: str) -> DataFrame:
+        """``found`` with the first document that has the same ``key``, and where; keys of one document only are left out."""
+        firsts = found.where("first").groupBy(key).agg(F.min("id").alias("first_id"), F.min_by("at", "id").alias("first_at"), F.max("id").alias("last_id"))
+        # read back from files, the shared keys are shuffled for the join itself, where Spark can split a very common one
+        firsts = staged(firsts.where("first_id < last_id").drop("last_id"), f"shared-{key}s")
+        return found.select("id", "at", key).join(firsts, key)
+
     found = texts.mapInPandas(seed_rows, "id long, at int, seed long, first boolean")
-    firsts = found.where("first").groupBy("seed").agg(F.min("id").alias("first_id"), F.min_by("at", "id").alias("first_at"), F.max("id").alias("last_id"))
-    # read back from files, the shared seeds are shuffled for the join itself, where Spark can split a very common one
-    firsts = staged(firsts.where("first_id < last_id").drop("last_id"), "shared-seeds")
-    matches = found.select("id", "at", "seed").join(firsts, "seed").where("id > first_id")
+    held = staged(with_first(found, "seed").drop("seed"), "shared-places")
+    matches = held.where("id > first_id")
     pairs = matches.groupBy("id", "first_id").agg(F.sort_array(F.collect_list(F.struct("at", "first_at"))).alias("m")).where(F.size("m") > 1)
     chains = pairs.select("id", "first_id", F.col("m.at").alias("own_at"), F.col("m.first_at").alias("first_at")).mapInPandas(
         chain_rows, "id long, first_id long, own_at array<int>, first_at array<int>"
@@ -188,7 +281,16 @@ def shared_passages(
     near = cut(cut(chains, "id", "own_at", "own_skip", "own"), "first_id", "first_at", "first_skip", "first")
     kinds = "id long, start_word int, end_word int, first_id long, first_start int, first_end int, common double"
     passages = near.mapInPandas(passage_rows, kinds)
-    return passages.where((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("common") >= min_common)).distinct()
+    passages = passages.where((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("common") >= min_common)).distinct()
+    passages = staged(passages, "aligned")
+
+    places = held.groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("at")).where(F.size("at") > 1)
+    shared = places.join(words, "id").mapInPandas(stretch_rows, "id long, starts array<int>, parts array<binary>")
+    runs = staged(shared, "stretches").mapInPandas(run_rows, "id long, at int, run long, first boolean")
+    same = with_first(runs, "run").where("id > first_id").groupBy("id").agg(F.collect_list(F.struct("at", "first_id", "first_at")).alias("m"))
+    known = passages.groupBy(F.col("id").alias("own_id")).agg(F.collect_list("start_word").alias("starts"), F.collect_list("end_word").alias("ends"))
+    same = same.join(known, F.col("id") == F.col("own_id"), "left").select("id", "m.at", "m.first_id", "m.first_at", "starts", "ends")
+    return passages.unionByName(same.mapInPandas(joined_rows, kinds))
 
 
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:
