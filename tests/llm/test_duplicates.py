@@ -94,6 +94,31 @@ def test_passage_is_found_though_earlier_documents_hold_its_parts(spark):
     assert {r.id for r in found} == {5}
 
 
+def edit(passage: list[str], share: float, draw: random.Random) -> list[str]:
+    """``passage`` with that share of its inner words changed, left out, or followed by a new one."""
+    chosen, new = set(draw.sample(range(1, len(passage) - 1), int(share * len(passage)))), words(draw.randrange(10**6, 10**7), len(passage))
+    kinds = [lambda i: [new[i]], lambda i: [new[i]], lambda i: [passage[i], new[i]], lambda i: []]
+    return [w for i, word in enumerate(passage) for w in (draw.choice(kinds)(i) if i in chosen else [word])]
+
+
+def test_short_passages_with_many_edits_are_found(spark):
+    draw, rows = random.Random(6), []
+    for i in range(200):
+        passage = words(1000 + i, draw.randint(56, 100))
+        for j, own in enumerate([passage, edit(passage, draw.choice([0.02, 0.1, 0.15, 0.18]), draw)]):
+            rows.append((i + 1000 * j, " ".join(words(2000 + i + 500 * j, 60) + own + words(4000 + i + 500 * j, 60))))
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.first_id == r.id - 1000 for r in found)
+    assert len({r.id for r in found}) >= 190
+
+
+def test_two_passages_near_each_other_are_both_found(spark):
+    one, two = words(1, 60), words(2, 60)
+    texts = [one + words(3 + i, 50) + two for i in range(2)]
+    found = shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {tuple(r)[:6] for r in found} == {(1, 0, 60, 0, 0, 60), (1, 110, 170, 0, 110, 170)}
+
+
 def test_run_hashes_are_equal_for_equal_runs_only():
     draw = np.random.default_rng(3)
     values = draw.integers(0, 2, 300).astype("<u2")

@@ -5,7 +5,8 @@ is kept as a seed. Each seed points to the first document that has it, so a
 passage in many documents gives one link per document, not one per pair. The
 seeds that two documents share are chained: a chain goes forward in both texts,
 gains by every seed and pays for gaps. What stands between the seeds of a chain,
-and on either side of it, is then aligned word by word.
+and on either side of it, is then aligned word by word, with changed, added and
+left out words. Seeds are dense, as a short passage with many edits has few left.
 
 The first document with a seed need not have the whole passage around it. Where a
 document's shared seeds follow one another closely, all its runs of a passage's
@@ -29,11 +30,13 @@ from textsift.llm.words import mix, word_ids
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SEED_WORDS = 5
-NEIGHBOURS = 8  # runs of words of which the least is a seed
+NEIGHBOURS = 3  # runs of words of which the least is a seed
 GAP_COST = 0.05  # for each word skipped in either text
-CHAIN_WORDS = 20  # shorter chains are chance matches
+CHAIN_WORDS = 12  # shorter chains are chance matches
 MARGIN = 96  # words on either side of a chain that are aligned too
-MISMATCH = 3  # matching words that outweigh one that differs, beyond a chain's ends
+BAND = 12  # words by which one text may run ahead of the other beyond a chain's ends
+GAIN, LOSS = 3, 2  # there, for a common word and for one that differs, so that a lone common word outweighs a change before it
+PART_LOSS = 10  # words not in common between two seeds, from which a chain may be parted there
 
 
 def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,21 +168,61 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def extension(a: np.ndarray, b: np.ndarray) -> int:
-    """How many words on both texts stay alike, a match gaining one and a mismatch losing ``MISMATCH``."""
-    size = min(len(a), len(b))
-    gains = np.concatenate([[0], np.cumsum(np.where(a[:size] == b[:size], 1, -MISMATCH))])
-    return int(gains.argmax())
+def extensions(pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int]]:
+    """For each pair of texts, how many words from their starts stay alike, in either.
 
-
-def align(own: np.ndarray, other: np.ndarray, at: np.ndarray, to: np.ndarray) -> tuple[int, int, int, int, float]:
-    """Ends of the passage around a chain in both texts, and the share of its words that the two have in common."""
-    left = extension(own[: at[0]][::-1], other[: to[0]][::-1])
-    right = extension(own[at[-1] :], other[to[-1] :])
-    same = left + sum(common_words(own[a:b], other[c:d]) for a, b, c, d in zip(at, at[1:], to, to[1:]))
-    same += int((own[at[-1] : at[-1] + right] == other[to[-1] : to[-1] + right]).sum())
-    start, end, from_, upto = at[0] - left, at[-1] + right, to[0] - left, to[-1] + right
-    return start, end, from_, upto, same / max(end - start, upto - from_, 1)
+    A common word gains ``GAIN``; a changed, added or left out one loses ``LOSS``. All pairs
+    go through their tables together, row by row, near the diagonal only.
+    """
+    size, offsets = max((min(len(a), len(b) + BAND) for a, b in pairs), default=0), np.arange(2 * BAND + 1)
+    own, other = np.full((len(pairs), size), -1, np.int32), np.full((len(pairs), size + 2 * BAND), -2, np.int32)
+    for i, (a, b) in enumerate(pairs):
+        own[i, : len(a)] = a[:size]
+        other[i, BAND : BAND + len(b)] = b[: size + BAND]
+    # column d stands for the other text being d - BAND words ahead
+    score = np.where(offsets >= BAND, (BAND - offsets) * LOSS, -(size + BAND) * LOSS).astype(np.int32) + np.zeros((len(pairs), 1), np.int32)
+    best, ends, every = np.zeros(len(pairs), np.int32), np.zeros((len(pairs), 2), int), np.arange(len(pairs))
+    for i in range(size):
+        step = score + np.where(own[:, i : i + 1] == other[:, i : i + 2 * BAND + 1], GAIN, -LOSS)
+        step[:, :-1] = np.maximum(step[:, :-1], score[:, 1:] - LOSS)
+        score = np.maximum.accumulate(step + offsets * LOSS, axis=1) - offsets * LOSS
+        at = score.argmax(1)
+        better = score[every, at] > best
+        best[better] = score[every, at][better]
+        ends[better] = np.stack([np.full(len(at), i + 1), i + 1 + at - BAND], 1)[better]
+    return [(a, b) for a, b in ends.tolist()]
+
+
+def align(chains: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], min_common: float) -> list[tuple[int, int, int, int, int, float]]:
+    """Passages around chains, each given by two texts and its places in both.
+
+    Each comes with its chain's number, its ends in both texts, and the share of its
+    words that the two have in common. Where that is below ``min_common``, the chain
+    is parted at its worst gap, as two passages may stand near each other.
+    """
+    found, waiting = [], []
+    for i, (own, other, at, to) in enumerate(chains):
+        same = np.array([common_words(own[a:b], other[c:d]) for a, b, c, d in zip(at, at[1:], to, to[1:])], int)
+        waiting.append((i, at, to, same))
+    while waiting:
+        sides = []
+        for i, at, to, _ in waiting:
+            own, other = chains[i][:2]
+            sides.append((own[max(at[0] - MARGIN, 0) : at[0]][::-1], other[max(to[0] - MARGIN, 0) : to[0]][::-1]))
+            sides.append((own[at[-1] : at[-1] + MARGIN], other[to[-1] : to[-1] + MARGIN]))
+        ends, parted = extensions(sides), []
+        for k, (i, at, to, same) in enumerate(waiting):
+            (a, c), (b, d) = ends[2 * k : 2 * k + 2]
+            outer = sum(common_words(x[:m], y[:n]) for (x, y), (m, n) in zip(sides[2 * k : 2 * k + 2], ends[2 * k : 2 * k + 2]))
+            start, end, from_, upto = int(at[0]) - a, int(at[-1]) + b, int(to[0]) - c, int(to[-1]) + d
+            common = (outer + int(same.sum())) / max(end - start, upto - from_, 1)
+            found.append((i, start, end, from_, upto, common))
+            loss = np.maximum(np.diff(at), np.diff(to)) - same
+            if common < min_common and len(loss) and loss.max() >= PART_LOSS:
+                cut = int(loss.argmax()) + 1
+                parted += [(i, at[:cut], to[:cut], same[: cut - 1]), (i, at[cut:], to[cut:], same[cut:])]
+        waiting = parted
+    return found
 
 
 def shared_passages(
@@ -220,13 +263,18 @@ def shared_passages(
 
     def passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for row in batch.itertuples(index=False):
-                own, other = np.frombuffer(row.own, "<u2"), np.frombuffer(row.first, "<u2")
-                if row.own_at[-1] - row.own_skip < len(own) and row.first_at[-1] - row.first_skip < len(other):
-                    start, end, from_, upto, same = align(own, other, row.own_at - row.own_skip, row.first_at - row.first_skip)
-                    rows.append((row.id, start + row.own_skip, end + row.own_skip, row.first_id, from_ + row.first_skip, upto + row.first_skip, same))
-            yield pd.DataFrame(rows, columns=["id", "start_word", "end_word", "first_id", "first_start", "first_end", "common"])
+            for begin in range(0, len(batch), 1000):
+                rows, chains = [], []
+                for row in batch[begin : begin + 1000].itertuples(index=False):
+                    own, other = np.frombuffer(row.own, "<u2"), np.frombuffer(row.first, "<u2")
+                    if row.own_at[-1] - row.own_skip < len(own) and row.first_at[-1] - row.first_skip < len(other):
+                        rows.append(row)
+                        chains.append((own, other, row.own_at - row.own_skip, row.first_at - row.first_skip))
+                passages = []
+                for i, start, end, from_, upto, same in align(chains, min_common):
+                    row = rows[i]
+                    passages.append((row.id, start + row.own_skip, end + row.own_skip, row.first_id, from_ + row.first_skip, upto + row.first_skip, same))
+                yield pd.DataFrame(passages, columns=["id", "start_word", "end_word", "first_id", "first_start", "first_end", "common"])
 
     def stretch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
