@@ -96,3 +96,13 @@ def test_rules_reject_only_where_labels_prove_it_safe(spark, odd):
     assert kept == {1: False, 2: True, 3: True}
     assert quality_counts(odd).count() == len(ODD)
     assert safe_levels(measured.limit(0)) == {}
+
+
+def test_documents_without_a_language_have_their_own_level(spark):
+    good = [(i, None, " ".join(f"w{i}x{j}" for j in range(60)), True) for i in range(150)]
+    docs = spark.createDataFrame(good, "doc_id long, lang string, text string, good boolean")
+    levels = safe_levels(quality_counts(docs).join(docs.select(F.col("doc_id").alias("id"), "good"), "id"))
+    assert levels == {None: 7}
+    rows = [(1, None, "| $ | % " * 50), (2, None, good[0][2]), (3, "en", "| $ | % " * 50)]
+    counted = quality_counts(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert {r.id: r.kept for r in counted.select("id", accepted(levels).alias("kept")).collect()} == {1: False, 2: True, 3: True}

@@ -106,16 +106,16 @@ def rejected_at(level: int) -> Column:
     return F.expr(" OR ".join(over)) if level else F.lit(False)
 
 
-def safe_levels(measured: DataFrame, max_rejected: float = 0.05, error: float = 0.05) -> dict[str, int]:
+def safe_levels(measured: DataFrame, max_rejected: float = 0.05, error: float = 0.05) -> dict[str | None, int]:
     """The strictest level of each stratum that is proven to reject at most ``max_rejected`` of its good documents.
 
     ``measured`` has the counts, the stratum and ``good`` (true or false) of
-    labelled documents; rows with a null in either are passed over. One row of
-    counts per stratum reaches the driver. A stratum with too few labelled
+    labelled documents; a null stratum is one of its own, and rows without a label
+    are passed over. One row of counts per stratum reaches the driver. A stratum with too few labelled
     documents for a proof gets level 0, at which nothing is rejected.
     """
     steps = range(1, len(LEVELS["symbols"]) + 1)
-    good = measured.where("good").where(F.col("stratum").isNotNull())
+    good = measured.where("good")
     rows = good.groupBy("stratum").agg(F.count("*"), *[F.count_if(rejected_at(i)) for i in steps]).collect()
     safe = {}
     for name, trials, *hits in rows:
@@ -124,9 +124,9 @@ def safe_levels(measured: DataFrame, max_rejected: float = 0.05, error: float =
     return safe
 
 
-def accepted(levels: dict[str, int]) -> Column:
+def accepted(levels: dict[str | None, int]) -> Column:
     """Whether the rules keep a row of counts at its stratum's level; strata without a level reject nothing."""
     verdict = F.lit(True)
     for name, level in levels.items():
-        verdict = F.when(F.col("stratum") == name, ~rejected_at(level)).otherwise(verdict)
+        verdict = F.when(F.col("stratum").eqNullSafe(F.lit(name)), ~rejected_at(level)).otherwise(verdict)
     return verdict
