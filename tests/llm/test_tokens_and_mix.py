@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from textsift.llm.mixing import mix_sources, share_targets
@@ -92,6 +93,16 @@ def test_mix_takes_what_is_wanted(spark):
     assert mix_sources(docs.limit(0), weights)[0].collect() == []
 
 
+def test_small_sources_get_their_target(spark):
+    rows = [(i, " ".join(["word"] * 20), f"s{i:03}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = docs.select("source", F.lit(1.0).alias("weight"))
+    found = mix_sources(docs, weights, repeat=2.0)[0].collect()
+    # each has a single block, wanted twice; the schedule may be one turn off
+    assert all(r.target == 40 and r.taken >= 20 for r in found)
+    assert sum(r.taken for r in found) > 0.95 * 8000
+
+
 PAGE = """<html lang="en"><head><title>A &amp; B</title><style>p{}</style></head><body><script>x="</p>";</script>
 <p title="1 > 0">One<br>two &lt;3</p><!-- no --><a href="/next">more</a> words</body></html>"""
 

@@ -64,13 +64,16 @@ def _ranked(rows: DataFrame, group: str, run: str, amount: Column, order: list[C
 
 def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
     """``slot, source_no, turn``: which source each slot takes from, and how often that source had its turn before."""
-    whole = sources.agg(F.sum("target")).first()[0] or 0.0
-    shares = sources.where("target > 0").select("source_no", (F.col("target") / F.lit(whole or 1.0)).alias("share"))
+    # a source's last block is seldom full, so its slots are counted by blocks rather than words
+    wanted = F.col("target") / F.col("source_size") * F.ceil(F.col("source_size") / block_words)
+    wanted = sources.where("target > 0").select("source_no", wanted.alias("slots"))
+    whole = wanted.agg(F.sum("slots")).first()[0] or 0.0
+    shares = wanted.select("source_no", (F.col("slots") / F.lit(whole or 1.0)).alias("share"))
     order = Window.orderBy("source_no")
     bounds = shares.withColumn("upto", F.sum("share").over(order)).withColumn("from", F.lag("upto", 1, 0.0).over(order))
     cells = F.sequence(F.floor(F.col("from") * CELLS), F.least(F.floor(F.col("upto") * CELLS), F.lit(CELLS - 1).cast("long")))
     bounds = bounds.withColumn("last", F.lead("source_no").over(order).isNull()).withColumn("cell", F.explode(cells))
-    slots = sources.sparkSession.range(round(whole / block_words)).withColumnRenamed("id", "slot")
+    slots = sources.sparkSession.range(round(whole)).withColumnRenamed("id", "slot")
     point = F.pmod(F.pmod(F.col("slot") + 1, F.lit(CYCLE)) * STEP, F.lit(CYCLE)) / F.lit(float(CYCLE))
     slots = slots.withColumn("point", point).withColumn("cell", F.floor(F.col("point") * CELLS))
     found = slots.join(bounds, "cell").where((F.col("point") >= F.col("from")) & ((F.col("point") < F.col("upto")) | F.col("last")))
