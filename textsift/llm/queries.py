@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textsift.llm.attention_quality import fit_quality, score_quality
+from textsift.llm.code_compression import codebook_digest, encode, fit_codebooks
+from textsift.llm.cover_search import highest_products
+from textsift.llm.cover_tree import whole_vectors
+from textsift.llm.fill_in_middle import fill_in_middle, restored
 from textsift.llm.labelled import held_out
 from textsift.llm.mixing import mix_sources
 from textsift.llm.passages import shared_passages
@@ -18,7 +22,7 @@ from textsift.llm.simhash import near_duplicates
 from textsift.llm.stages import staged
 from textsift.llm.token_cache import count_tokens
 from textsift.llm.toxicity import fit_toxicity, toxic_probability
-from textsift.session import output_path
+from textsift.session import broadcast_if_few, output_path
 
 CONTEXT_TOKENS = 4_096
 ACCEPT_FROM = 0.3  # score from which a classifier's prediction is 1
@@ -109,3 +113,28 @@ def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
 def document_shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with an earlier one."""
     return shared_passages(table(spark, root, "documents")).withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the highest inner product with each fiftieth one, in steps of 1/256 a component."""
+    vectors = whole_vectors(table(spark, root, "embeddings"), "embedding", 256)
+    found = highest_products(vectors, vectors.where("vec_id % 50 = 0"), 5, "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight codes of four bits, with its error and that of all embeddings with its label."""
+    vectors = whole_vectors(table(spark, root, "embeddings"), "embedding", 4_096).select("vec_id", "label", "embedding")
+    books = fit_codebooks(vectors, id_column="vec_id", vector_column="embedding")
+    coded = staged(encode(vectors, books, "embedding"), "embedding-codes")
+    errors = coded.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    coded = coded.join(broadcast_if_few(errors), F.col("label").eqNullSafe(F.col("own_label")))
+    digest = F.lit(codebook_digest(books)).alias("codebooks_sha256")
+    return coded.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", digest)
+
+
+def documents_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, given by digests of the new and the restored text."""
+    made = fill_in_middle(table(spark, root, "documents"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256")]
+    return made.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", *digests)
