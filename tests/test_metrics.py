@@ -1,5 +1,6 @@
 """AUC and recall on hand-made scored rows, plus laws on the filter scores."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,36 @@ def test_binned_auc_within_one_percent(spark, sf001):
         assert abs(b.auc - e.auc) <= 0.01 * e.auc
 
 
+def test_binned_auc_of_uneven_scores(spark):
+    """One outlier, scores crowded near zero, many ties, and few spam rows."""
+    draw = np.random.default_rng(4)
+    rows = []
+    for group, score in {
+        "outlier": lambda spam, i: 1e9 if i == 5 else draw.normal(2.0 * spam),
+        "crowded": lambda spam, i: float(np.exp(-draw.exponential(8 - 3 * spam) * 5)),
+        "tied": lambda spam, i: float(draw.choice([0.0, 0.5, 1.0], p=[0.2, 0.3, 0.5] if spam else [0.7, 0.2, 0.1])),
+        "rare": lambda spam, i: draw.normal(1.0 * spam),
+    }.items():
+        for i in range(20_000):
+            spam = i % (500 if group == "rare" else 5) == 0
+            rows.append((group, float(score(spam, i)), float(spam)))
+    df = spark.createDataFrame(rows, "g string, score double, label double")
+    exact = {r.g: r for r in metrics.exact_auc(df, "score", "label", ["g"]).collect()}
+    binned = {r.g: r for r in metrics.binned_auc(df, "score", "label", ["g"]).collect()}
+    for g, e in exact.items():
+        assert binned[g].auc == pytest.approx(e.auc, rel=0.01)
+        assert (binned[g].n_pos, binned[g].n_neg) == (e.n_pos, e.n_neg)
+
+
+def test_binned_auc_of_groups_without_a_class(spark):
+    rows = [("a", 0.9, 1.0), ("a", 0.1, 0.0), ("b", None, 1.0), ("c", 0.5, None), (None, 0.2, 1.0), (None, 0.7, 0.0), ("d", 0.3, 1.0)]
+    df = spark.createDataFrame(rows, "g string, score double, label double")
+    got = {r.g: (r.auc, r.n_pos, r.n_neg) for r in metrics.binned_auc(df, "score", "label", ["g"]).collect()}
+    assert got == {"a": (1.0, 1, 1), "b": (None, 0, 0), "c": (None, 0, 0), None: (0.0, 1, 1), "d": (None, 1, 0)}
+    row = metrics.binned_auc(df.limit(0), "score", "label").first()
+    assert tuple(row) == (None, 0, 0)
+
+
 def test_range_count_does_not_change_exact_auc(spark, sf001):
     fs = filters.filter_scores(spark, sf001)
     one = {r.filter_version: r.auc for r in metrics.exact_auc(fs, "score", "label", ["filter_version"], ranges=1).collect()}

@@ -94,3 +94,40 @@ def test_bounded_dedup_state_with_retry_horizon(spark, sf0001, landed, scratch):
     got = scoring.read_scores(spark, out)
     assert got.count() == got.select("msg_id").distinct().count()
     same(got, inbound.batch_scores(spark, sf0001))
+
+
+def _feed(spark, folder, *batches):
+    """Made-up messages, each batch landing as one file: id, minute of sending and of arrival, counted from 2026-01-01."""
+    for rows in batches:
+        frame = spark.createDataFrame([(i, sent, got) for i, sent, got in rows], "msg_id bigint, sent int, got int")
+        at = {name: F.timestamp_seconds(F.lit(1767225600) + 60 * F.col(own)) for name, own in (("sent_at", "sent"), ("received_at", "got"))}
+        columns = ["msg_id", F.lit("a").alias("sender"), F.lit("b").alias("recipient"), F.lit("sms").alias("channel")]
+        frame.select(*columns, *[c.alias(n) for n, c in at.items()], F.lit("hi").alias("text")).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_closed_hour_is_written_again_when_a_batch_adds_to_it(spark, sf0001, scratch):
+    """A message arrived in time, but is stored after a much later one has closed its hour."""
+    feed, day = f"{scratch}/feed", 24 * 60
+    settings = {"out": f"{scratch}/o", "checkpoint": f"{scratch}/c", "max_files_per_trigger": 1}
+    emitted = []
+    for batch in ([(1, 5, 6), (2, 70, 71)], [(3, 4 * day, 4 * day)], [(4, 7, 9), (5, 8, 3 * day)], [(6, 4 * day, 4 * day + 1)]):
+        _feed(spark, feed, batch)
+        hourly.start_hourly_counts(spark, feed, sf0001, **settings)
+        emitted.append({(r.hour_start.day, r.hour_start.hour): (r.n_messages, r.batch_id) for r in hourly.read_closed_windows(spark, f"{scratch}/o").collect()})
+    assert emitted[0] == {}
+    assert emitted[1] == {(1, 0): (1, 1), (1, 1): (1, 1)}
+    assert emitted[2] == emitted[3] == {(1, 0): (2, 2), (1, 1): (1, 1)}
+    assert sorted(r.n_messages for r in hourly.read_hourly_counts(spark, f"{scratch}/o").collect()) == [1, 2, 2]
+
+
+def test_feeds_without_rows(spark, sf0001, scratch):
+    for name in ("inbound_sms", "filter_scores", "corpus_lines"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}")
+    where = lambda name: (f"{scratch}/{name}-out", f"{scratch}/{name}-checkpoint")
+    found = [
+        scoring.stream_score_inbound(spark, f"{scratch}/inbound_sms", sf0001, *where("scores")),
+        hourly.stream_hourly_spam_counts(spark, f"{scratch}/inbound_sms", sf0001, *where("hours")),
+        recall.stream_class_recall(spark, f"{scratch}/filter_scores", *where("recall")),
+        corpus_stream.stream_corpus_ingest(spark, f"{scratch}/corpus_lines", *where("corpus")),
+    ]
+    assert [df.count() for df in found] == [0, 0, 0, 0]

@@ -182,3 +182,32 @@ def test_saved_classifier_is_trained_only_when_missing(spark, sf0001, scratch, m
     first, second = (training.saved_classifier(spark, scratch) for _ in range(2))
     assert len(fits) == 1
     assert first.stages[1].coefficients == second.stages[1].coefficients
+
+
+def test_training_from_export_files(spark, scratch):
+    """Made-up exports of two files, one with a name that paths escape, tuned over a small grid."""
+    names = {"first export+1 ü%.tsv": 300, "second.tsv": 120}
+    for name, size in names.items():
+        lines = ["class\tmessage"] + [f"spam\tfree prize call now {'!' * (i % 10)}" if i % 4 == 0 else f"ham\tsee you at home {'.' * (i % 10)}" for i in range(size)]
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as file:
+            file.write("\n".join([*lines, "", ""]))
+    settings = {"vector_sizes": [4, 6], "reg_params": [0.01], "folds": 2, "seed": 3}
+    found = training.train_from_export_files(spark, scratch, **settings, model_out=f"{scratch}-model").collect()
+    assert {r.file_name: r.n_train + r.n_test for r in found} == {name: size + 1 for name, size in names.items()}
+    assert all(0 < r.n_correct <= r.n_test and r.reg_param == 0.01 and r.vector_size in (4, 6) for r in found)
+    assert len({r.vector_size for r in found}) == 1
+    assert found == training.train_from_export_files(spark, scratch, **settings, model_out=f"{scratch}-model").collect()
+    saved = classifier.TextClassifier.from_pipeline(training.saved_classifier(spark, scratch, f"{scratch}-model"))
+    assert saved.vector_size == found[0].vector_size
+
+
+def test_retraining_with_reviews(spark, sf0001):
+    got = {r.training_set: r for r in training.retrain_with_reviews(spark, sf0001).collect()}
+    reviews = training.reviewed_messages(spark, sf0001)
+    test, train = (reviews.where(F.col("split") == name).count() for name in ("test", "train"))
+    ids = spark.read.parquet(f"{sf0001}/reviewed_sms.parquet").where("label IS NOT NULL").select("msg_id").distinct().count()
+    assert test + train == ids
+    assert [got[name].n_test for name in ("corpus", "corpus_and_reviews")] == [test, test]
+    assert got["corpus_and_reviews"].n_train - got["corpus"].n_train == train
+    assert got["corpus"].n_train == features.labelled(spark, sf0001).where("split = 'train'").count()
+    assert all(0 <= x <= 1 for r in got.values() for x in (r.auc, r.spam_recall, r.ham_recall) if x is not None)

@@ -11,6 +11,6 @@ The package is organised by role:
 * ``streaming``  -- Structured Streaming versions of the ingest, scoring and counting jobs.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

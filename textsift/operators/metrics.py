@@ -15,14 +15,14 @@ counted first and only broadcast under a fixed row limit.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsift.session import broadcast_if_few
 
 _CONST_GROUP = "_all"
 
+
 def _with_groups(df: DataFrame, group_cols: list[str]) -> tuple[DataFrame, list[str]]:
     if group_cols:
         return df, list(group_cols)
@@ -42,28 +42,34 @@ def _counts_by_score(df: DataFrame, g: list[str], score: str, label: str) -> Dat
     )
 
 
-def _rank_sums(d: DataFrame, g: list[str]) -> DataFrame:
-    """Per group: U (pairs won, ties half), P and N from per-score counts ``d``.
+def sums_before(d: DataFrame, g: list[str], order: Column, columns: list[str]) -> DataFrame:
+    """``d`` with ``<column>_before``, the sum of each of ``columns`` over the group's earlier rows.
 
-    ``d`` is sorted into ranges, one a partition, and persisted, as its ranges are
-    read twice: for their totals, and for the running counts inside them.
+    ``d`` is sorted by ``g`` and ``order`` into ranges, whose numbers are in ``_range``, so that no
+    task holds a whole group. It must be persisted or written, as its ranges are read twice: for
+    their totals, and for the running sums inside them.
     """
-    totals = d.groupBy(*g, "_range").agg(F.sum("_n").alias("_range_n"))
+    totals = d.groupBy(*g, "_range").agg(*[F.sum(c).alias(f"_all_{c}") for c in columns])
     before = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    lower = totals.select(
+    earlier = totals.select(
         *[F.col(c).alias(f"_of_{i}") for i, c in enumerate(g)],
         F.col("_range").alias("_of_range"),
-        F.coalesce(F.sum("_range_n").over(before), F.lit(0)).alias("_n_ranges"),
+        *[F.coalesce(F.sum(f"_all_{c}").over(before), F.lit(0)).alias(f"_all_{c}") for c in columns],
     )
-    inside = Window.partitionBy(*g, "_range").orderBy(F.col("_score").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    d = d.withColumn("_n_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    inside = Window.partitionBy(*g, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumns({f"{c}_before": F.coalesce(F.sum(c).over(inside), F.lit(0)) for c in columns})
     same = F.col("_range") == F.col("_of_range")
     for i, c in enumerate(g):
         same = same & F.col(c).eqNullSafe(F.col(f"_of_{i}"))
-    won = F.col("_p") * (F.col("_n_ranges") + F.col("_n_inside") + F.col("_n") / 2.0)
-    return d.join(broadcast_if_few(lower), same).groupBy(*g).agg(
+    d = d.join(broadcast_if_few(earlier), same)
+    d = d.withColumns({f"{c}_before": F.col(f"{c}_before") + F.col(f"_all_{c}") for c in columns})
+    return d.drop("_of_range", *[f"_of_{i}" for i in range(len(g))], *[f"_all_{c}" for c in columns])
+
+
+def _rank_sums(d: DataFrame, g: list[str]) -> DataFrame:
+    """Per group: U (pairs won, ties half), P and N from per-score counts ``d``, which is sorted into ranges and persisted."""
+    won = F.col("_p") * (F.col("_n_before") + F.col("_n") / 2.0)
+    return sums_before(d, g, F.col("_score").asc_nulls_first(), ["_n"]).groupBy(*g).agg(
         F.sum(won).alias("_u"), F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg")
     )
 
@@ -125,33 +131,36 @@ def binned_auc(
     score: str,
     label: str,
     group_cols: list[str] | None = None,
-    bins: int = 1000,
+    points: int = 1000,
     all_groups: bool = True,
 ) -> DataFrame:
-    """ROC AUC from a curve of at most ``bins`` points per group.
+    """ROC AUC from ``points`` scores per group, half of them of positives and half of negatives.
 
-    Scores are cut into equal-width bins between each group's lowest and
-    highest score; the histogram (one row per bin) is all that is shuffled,
-    and pairs inside one bin count one half.
+    They stand for equally many rows each: they are quantiles of a sketch that tasks
+    fill side by side and that is all that is shuffled. ``auc`` is at most ``2 / points``
+    off, however skewed, tied or far apart the scores are; the counts are exact.
     """
     df2, g = _with_groups(df, group_cols or [])
-    valid = F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0)
-    span = df2.where(valid).groupBy(*g).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    span = span.withColumnsRenamed({c: f"_of_{i}" for i, c in enumerate(g)})
-    same = F.lit(True)
-    for i, c in enumerate(g):
-        same = same & F.col(c).eqNullSafe(F.col(f"_of_{i}"))
-    rows = df2.join(broadcast_if_few(span), same, "left")
-    width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width * bins), F.lit(bins - 1))).otherwise(0)
-    hist = rows.withColumn("_bin", F.when(valid, b)).groupBy(*g, F.col("_bin").alias("_score")).agg(
-        F.count(F.when(valid & (F.col(label) == 1.0), 1)).alias("_p"),
-        F.count(F.when(valid & (F.col(label) == 0.0), 1)).alias("_n"),
-    ).persist()
+    half = points // 2
+    middles, accuracy = F.array(*[F.lit((i + 0.5) / half) for i in range(half)]), F.lit(20 * points)
+    pos, neg = (F.when(F.col(label) == value, F.col(score).cast("double")) for value in (1.0, 0.0))
+    curve = df2.groupBy(*g).agg(
+        F.percentile_approx(pos, middles, accuracy).alias("_pos_at"),
+        F.percentile_approx(neg, middles, accuracy).alias("_neg_at"),
+        F.count(pos).alias("_n_pos"),
+        F.count(neg).alias("_n_neg"),
+    )
+    curve = curve.persist()
     try:
-        return _finish(_rank_sums(hist.withColumn("_range", F.lit(0)), g), g, df2, group_cols or [], all_groups)
+        one = curve.select(*g, "_n_pos", "_n_neg", F.explode_outer("_pos_at").alias("_score"), F.lit(1).alias("_p"), F.lit(0).alias("_n"))
+        other = curve.select(*g, "_n_pos", "_n_neg", F.explode_outer("_neg_at").alias("_score"), F.lit(0).alias("_p"), F.lit(1).alias("_n"))
+        known = one.union(other).groupBy(*g, "_n_pos", "_n_neg", "_score").agg(F.sum("_p").alias("_p"), F.sum("_n").alias("_n"))
+        won = _rank_sums(known.withColumn("_range", F.lit(0)), [*g, "_n_pos", "_n_neg"])
+        share = F.col("_u") / (half * half)
+        won = won.select(*g, (share * F.col("_n_pos") * F.col("_n_neg")).alias("_u"), F.col("_n_pos").alias("n_pos"), F.col("_n_neg").alias("n_neg"))
+        return _finish(won, g, df2, group_cols or [], all_groups)
     finally:
-        hist.unpersist()
+        curve.unpersist()
 
 
 def class_recall(

@@ -17,12 +17,13 @@ from textsift.sources.ranges import id_range
 
 
 def checked_sum(df: DataFrame, col: str, name: str) -> DataFrame:
-    """64-bit ``sum(col)`` that fails on overflow instead of wrapping, in any ANSI mode.
+    """64-bit ``sum(col)`` that fails on overflow instead of wrapping, in any ANSI mode; an empty input sums to 0.
 
-    ``try_sum`` keeps the plain long addition (code-generated, partial per
-    task) but turns an overflow into null, which is then raised as an error;
-    an empty input sums to 0.
+    In ANSI mode a plain sum fails by itself. Elsewhere ``try_sum``, which takes about
+    twice as long, turns an overflow into null, and that is raised as an error.
     """
+    if df.sparkSession.conf.get("spark.sql.ansi.enabled") == "true":
+        return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast("bigint").alias(name))
     agg = df.agg(F.try_sum(col).alias("_s"), F.count(F.lit(1)).alias("_c"))
     total = (
         F.when(F.col("_c") == 0, F.lit(0).cast("bigint"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.operators import metrics
+from textsift.session import broadcast_if_few
 from textsift.sources.tables import read_table
 
 DEFAULT_FILTER_VERSION = "nb-2026.2"
@@ -46,9 +47,9 @@ def class_recall_by_filter_version(spark: SparkSession, root: str) -> DataFrame:
     return metrics.class_recall(filter_scores(spark, root), group_cols=["filter_version"])
 
 
-def roc_auc_binned(spark: SparkSession, root: str, bins: int = 1000) -> DataFrame:
-    """AUC per version from a histogram of at most ``bins`` score bins."""
-    return metrics.binned_auc(filter_scores(spark, root), "score", "label", ["filter_version"], bins=bins)
+def roc_auc_binned(spark: SparkSession, root: str, points: int = 1000) -> DataFrame:
+    """AUC per version from a curve of at most ``points`` scores."""
+    return metrics.binned_auc(filter_scores(spark, root), "score", "label", ["filter_version"], points)
 
 
 def precision_at_threshold(spark: SparkSession, root: str) -> DataFrame:
@@ -56,16 +57,13 @@ def precision_at_threshold(spark: SparkSession, root: str) -> DataFrame:
     score = F.when(~F.isnan("score"), F.col("score")).alias("threshold")
     reviewed = filter_scores(spark, root).where(F.col("label").isNotNull())
     counts = reviewed.groupBy("filter_version", score).agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1.0).alias("hits"))
-    version = Window.partitionBy("filter_version")
-    above = version.orderBy(F.col("threshold").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    rows = counts.select(
-        "filter_version",
-        "threshold",
-        F.coalesce(F.sum("n").over(above), F.lit(0)).alias("n_flagged"),
-        F.coalesce(F.sum("hits").over(above), F.lit(0)).alias("n_hits"),
-        F.sum("hits").over(version).alias("n_spam"),
-    )
-    return rows.where(F.col("threshold").isNotNull()).select(
+    falling = F.col("threshold").desc_nulls_last()
+    ranges = counts.repartitionByRange("filter_version", falling).withColumn("_range", F.spark_partition_id()).checkpoint()
+    rows = metrics.sums_before(ranges, ["filter_version"], falling, ["n", "hits"])
+    rows = rows.withColumnsRenamed({"n_before": "n_flagged", "hits_before": "n_hits"})
+    spam = broadcast_if_few(ranges.groupBy(F.col("filter_version").alias("version")).agg(F.sum("hits").alias("n_spam")))
+    rows = rows.where(F.col("threshold").isNotNull()).join(spam, F.col("filter_version").eqNullSafe(F.col("version")))
+    return rows.select(
         "filter_version",
         "threshold",
         "n_flagged",

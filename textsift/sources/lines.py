@@ -28,7 +28,6 @@ def read_corpus_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "corpus_lines")
 
 
-
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read raw export files under ``path`` as ``file_name, line_no, value`` rows.
 
@@ -40,11 +39,14 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     line number.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
+    # names come percent-encoded, with a plus sign standing for itself
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     tagged = raw.select(
         F.input_file_name().alias("_path"),
         F.input_file_block_start().alias("_start"),
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_row"),
+        name.alias("file_name"),
         "value",
     )
     splits = tagged.groupBy("_path", "_start", "_pid").agg(
@@ -56,8 +58,4 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     numbered = tagged.join(broadcast_if_few(splits), ["_path", "_start", "_pid"])
     line_no = F.col("_before") + (F.col("_row") - F.col("_first_row")) + 1
-    return numbered.select(
-        F.regexp_extract("_path", "([^/]*)$", 1).alias("file_name"),
-        line_no.cast("bigint").alias("line_no"),
-        "value",
-    )
+    return numbered.select("file_name", line_no.cast("bigint").alias("line_no"), "value")

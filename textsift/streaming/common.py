@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,3 +59,13 @@ def write_batch(df: DataFrame, out: str, batch_id: int, partition_cols: list[str
         .partitionBy(BATCH_COLUMN, *(partition_cols or []))
         .parquet(out)
     )
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written to ``path`` so far, which is nothing where the feed had no rows yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textsift.operators.corpus import label_records
 from textsift.sources.lines import record_lines
-from textsift.streaming.common import locations, read_stream, run, start
+from textsift.streaming.common import locations, read_output, read_stream, run, start
 
 
 def start_corpus_ingest(
@@ -36,4 +36,4 @@ def start_corpus_ingest(
 def stream_corpus_ingest(spark: SparkSession, source: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Process every corpus line under ``source`` and return the ingested table."""
     _, out = start_corpus_ingest(spark, source, out, checkpoint)
-    return spark.read.parquet(out)
+    return read_output(spark, out, "file_name string, line_no bigint, text string, label double, split string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsift.streaming.common import locations, read_stream, run, start
+from textsift.streaming.common import locations, read_output, read_stream, run, start
 
 
 def start_class_recall(
@@ -45,4 +45,4 @@ def start_class_recall(
 def stream_class_recall(spark: SparkSession, source: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Process every scored row under ``source`` and return the running recall table."""
     _, out = start_class_recall(spark, source, out, checkpoint)
-    return spark.read.parquet(out)
+    return read_output(spark, out, "filter_version string, label double, n_rows bigint, n_correct bigint, recall double")

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from textsift.operators.embed import VectorTable
 from textsift.operators.scoring import load_model, score_documents
 from textsift.sources.tables import read_table
-from textsift.streaming.common import BATCH_COLUMN, locations, read_stream, run, start, write_batch
+from textsift.streaming.common import BATCH_COLUMN, locations, read_output, read_stream, run, start, write_batch
 
 MESSAGE_COLUMNS = ["sender", "sent_at", "received_at"]
+SCORES = (
+    "msg_id bigint, model_id string, sender string, sent_at timestamp, received_at timestamp, "
+    "probability double, prediction double"
+)
 
 
 def new_messages(stream: DataFrame, retry_horizon: str | None = None) -> DataFrame:
@@ -63,9 +67,7 @@ def start_score_inbound(
 
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
     """The scored table written by the scoring stream, without its batch column."""
-    return spark.read.parquet(out).drop(BATCH_COLUMN).select(
-        "msg_id", "model_id", *MESSAGE_COLUMNS, "probability", "prediction"
-    )
+    return read_output(spark, out, SCORES).drop(BATCH_COLUMN)
 
 
 def stream_score_inbound(
