@@ -10,16 +10,18 @@ value is opened, its best path is taken out, and what is left of it is parted by
 where the paths leave that one.
 
 No piece runs over the end of a word, so a text's lattice is a row of word
-lattices. These are built once per distinct word and walked for all words of many
-texts at a time.
+lattices. A task builds them once per distinct word and walks them for all words of
+many texts at a time.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -31,8 +33,10 @@ from pyspark.sql import functions as F
 from textsift.llm.words import mix
 
 GROUP_CHARS = 400_000  # of the texts that are worked on together
-# A word with the spaces before it; very long ones in parts, which keeps lattices small.
-SPACED_WORD = re.compile(" {0,50}[^ ]{1,200}| {1,50}")
+KEPT_EDGES = 1_000_000  # about, of the lattices that a task keeps
+OFTEN = 3  # times in a group make a task keep a word's lattice
+SPACED_WORD = re.compile(" *[^ ]+| +")
+LONG_WORD = 100  # characters; longer words are parted where no piece crosses, which keeps lattices short
 NEGLIGIBLE = -45.0  # log-probability of a set of paths that double precision cannot tell from none
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,6 +54,8 @@ class Vocabulary:
         from sentencepiece import sentencepiece_model_pb2
 
         model = sentencepiece_model_pb2.ModelProto.FromString(Path(path).read_bytes())
+        if model.normalizer_spec.precompiled_charsmap or model.normalizer_spec.remove_extra_whitespaces:
+            raise ValueError("the model changes texts before it parts them")
         ranked = model.trainer_spec.model_type == model.trainer_spec.BPE
         normal = [(i, p.piece.replace("▁", " "), p.score) for i, p in enumerate(model.pieces) if p.type == p.NORMAL]
         if any(re.search("[^ ] ", text) for _, text, _ in normal):
@@ -68,9 +74,35 @@ class Vocabulary:
             order = np.argsort(hashes)
             self.by_length[length] = hashes[order], np.array([i for i, _, _ in own], np.int32)[order], np.array(scores, np.float32)[order]
 
+    def matches(self, codes: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+        """For each length the places in ``codes`` where a piece begins, with its id and score; ``left`` characters remain in a word."""
+        at, hashes = np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.uint64)
+        for length, (known, ids, scores) in self.by_length.items():
+            inside = left[at] >= length
+            at, hashes = at[inside], hashes[inside]
+            hashes = hashes * HASH_FACTOR + codes[at + length - 1]
+            if len(known):
+                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                hit = np.flatnonzero(known[place] == hashes)
+                yield at[hit], length, ids[place[hit]], scores[place[hit]]
+
+    def parts(self, word: str) -> list[str]:
+        """A long word cut, every ``LONG_WORD`` characters or later, where no piece of it crosses."""
+        codes = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4")
+        crossing = np.zeros(len(codes) + 1, np.int64)
+        for at, length, _, _ in self.matches(codes, np.arange(len(codes), 0, -1)):
+            crossing[at + 1] += 1
+            crossing[at + length] -= 1
+        free, cuts = np.flatnonzero(np.cumsum(crossing) == 0), [0]
+        while (next_ := np.searchsorted(free, cuts[-1] + LONG_WORD)) < len(free):
+            cuts.append(int(free[next_]))
+        return [word[a:b] for a, b in zip(cuts, [*cuts[1:], len(word)]) if a < b]
+
     def spell(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids, with a character that is no piece (a negative number) given by its bytes, or else as unknown."""
         odd = np.flatnonzero(edges < 0)
+        if not len(odd):
+            return edges
         spelled = [[self.bytes[b] for b in chr(-i - 1).encode()] if self.bytes else [self.unknown] for i in edges[odd].tolist()]
         sizes = np.ones(len(edges), np.int64)
         sizes[odd] = [len(ids) for ids in spelled]
@@ -93,20 +125,15 @@ class WordLattices:
         lengths = np.array([len(w) for w in words])
         self.start = np.cumsum(lengths) - lengths
         ends = np.repeat(self.start + lengths, lengths)
-        left = (ends - np.arange(len(codes))).astype(np.int16)  # characters from a state to its word's end
-        at, hashes, edges = np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.uint64), []
-        for length, (known, ids, scores) in vocabulary.by_length.items():
-            inside = left[at] >= length
-            at, hashes = at[inside], hashes[inside]
-            hashes = hashes * HASH_FACTOR + codes[at + length - 1]
-            if len(known):
-                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                hit = np.flatnonzero(known[place] == hashes)
-                edges.append((at[hit], length, ids[place[hit]], scores[place[hit]]))
-            if length == 1:
-                odd = np.setdiff1d(at, edges[0][0], assume_unique=True) if edges else at
-                width = 1 + (codes[odd] > 0x7F).astype(int) + (codes[odd] > 0x7FF) + (codes[odd] > 0xFFFF)
-                edges.append((odd, 1, -codes[odd].astype(np.int32) - 1, (width * vocabulary.least).astype(np.float32)))
+        left = (ends - np.arange(len(codes))).astype(np.int32)  # characters from a state to its word's end
+        edges, single = [], np.zeros(len(codes), bool)
+        for edge in vocabulary.matches(codes, left):
+            edges.append(edge)
+            if edge[1] == 1:
+                single[edge[0]] = True
+        odd = np.flatnonzero(~single).astype(np.int32)
+        width = 1 + (codes[odd] > 0x7F).astype(int) + (codes[odd] > 0x7FF) + (codes[odd] > 0xFFFF)
+        edges.append((odd, 1, -codes[odd].astype(np.int32) - 1, (width * vocabulary.least).astype(np.float32)))
         # states by their distance from the word's end, the order of the backward pass
         counts = np.zeros(len(codes), np.int64)
         for own, *_ in edges:
@@ -120,7 +147,7 @@ class WordLattices:
             place = free[own]
             self.source[place], to[place], self.piece[place], score[place] = own, own + length, ids, scores
             free[own] += 1
-        del edges, free, hashes, at
+        del edges, free
         at_end = to == ends[self.source]
         below, log_sum = np.where(at_end, np.int32(len(codes)), to), np.zeros(len(codes) + 1)
         levels = np.searchsorted(left[order], np.arange(1, int(left.max()) + 2))
@@ -137,6 +164,16 @@ class WordLattices:
         self.upto[heads + counts[order] - 1] = np.inf
         self.next = np.where(at_end, np.int32(-1), to)
 
+    def __add__(self, more: WordLattices) -> WordLattices:
+        """The lattices of both, those of ``more`` behind."""
+        both, states, edges = object.__new__(WordLattices), len(self.first_edge), len(self.source)
+        shifts = {"start": states, "first_edge": edges, "source": np.int32(states), "piece": None, "log_share": None, "upto": None}
+        for name, shift in shifts.items():
+            own, other = getattr(self, name), getattr(more, name)
+            setattr(both, name, np.concatenate([own, other if shift is None else other + shift]))
+        both.next = np.concatenate([self.next, np.where(more.next < 0, more.next, more.next + np.int32(states))])
+        return both
+
     def walk(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path through each word, as edges one after another, and where each word's edges begin."""
         state, at, steps, counts = self.start[words], np.arange(len(words)), [], np.zeros(len(words), np.int64)
@@ -224,26 +261,57 @@ def _log_chance(x: float) -> float:
     return x if x < -30 else math.log(-math.expm1(-math.exp(min(x, 30))))
 
 
-def segment_group(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
-    """For each text its sampled segmentations: piece ids, log-probability, log-chance of inclusion."""
-    numbers: dict[str, int] = {}
-    rows = [[numbers.setdefault(w, len(numbers)) for w in SPACED_WORD.findall(" " + t.replace("▁", " "))] if t else [] for t in texts]
-    if not numbers:
-        return [[(np.zeros(0, np.int32), 0.0, 0.0)] for _ in texts]
-    lattices = WordLattices(list(numbers), vocabulary)
-    sizes = np.array([len(r) for r in rows])
-    words, ends = np.array([w for r in rows for w in r]), np.cumsum(sizes)
-    place = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
-    walks = []
-    for i in range(samples):
-        own = mix(np.repeat(keys, sizes) + (place * samples + i).astype(np.uint64) * HASH_FACTOR)
-        walks.append(lattices.walk(words, own))
-    results = []
-    for key, end, size in zip(keys.tolist(), ends.tolist(), sizes.tolist()):
-        own = [(path[begins[end - size] : begins[end]], begins[end - size : end + 1] - begins[end - size]) for path, begins in walks]
-        paths = sample_paths(lattices, words[end - size : end], own, key)
-        results.append([(vocabulary.spell(lattices.piece[path]), *scores) for path, *scores in paths])
-    return results
+class Segmenter:
+    """Segments groups of texts, keeping the lattices of words that it often meets."""
+
+    def __init__(self, vocabulary: Vocabulary, samples: int):
+        self.vocabulary, self.samples = vocabulary, samples
+        self.known: dict[str, int] = {}
+        self.kept: WordLattices | None = None
+
+    def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, WordLattices | None]:
+        """How many words each text has, the numbers of all words' lattices, and these."""
+        rows = [SPACED_WORD.findall(" " + text.replace("▁", " ")) if text else [] for text in texts]
+        numbers, known, kept = defaultdict(itertools.count(len(self.known)).__next__, self.known), len(self.known), self.kept
+        found = self._numbered(rows, numbers)
+        if max(map(len, itertools.islice(numbers, known, None)), default=0) > LONG_WORD:
+            rows = [[part for word in row for part in (self.vocabulary.parts(word) if len(word) > LONG_WORD else [word])] for row in rows]
+            numbers = defaultdict(itertools.count(known).__next__, self.known)
+            found = self._numbered(rows, numbers)
+        sizes, new = np.array([len(row) for row in rows]), list(itertools.islice(numbers, known, None))
+        if not new:
+            return sizes, found, kept
+        own = WordLattices(new, self.vocabulary)
+        if kept is None or len(kept.source) < KEPT_EDGES:
+            times = np.bincount(found, minlength=len(numbers))[known:]
+            often = [word for word, n in zip(new, times.tolist()) if n >= OFTEN]
+            if often:
+                more = WordLattices(often, self.vocabulary)
+                self.kept = more if kept is None else kept + more
+                self.known |= {word: known + i for i, word in enumerate(often)}
+        return sizes, found, own if kept is None else kept + own
+
+    @staticmethod
+    def _numbered(rows: list[list[str]], numbers: dict[str, int]) -> np.ndarray:
+        return np.fromiter(map(numbers.__getitem__, itertools.chain.from_iterable(rows)), np.int32, sum(map(len, rows)))
+
+    def segment(self, texts: list[str], keys: np.ndarray) -> list[list[tuple[np.ndarray, float, float]]]:
+        """For each text its sampled segmentations: piece ids, log-probability, log-chance of inclusion."""
+        sizes, words, lattices = self.words(texts)
+        if not len(words):
+            return [[(np.zeros(0, np.int32), 0.0, 0.0)] for _ in texts]
+        ends = np.cumsum(sizes)
+        place = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+        walks = []
+        for i in range(self.samples):
+            own = mix(np.repeat(keys, sizes) + (place * self.samples + i).astype(np.uint64) * HASH_FACTOR)
+            walks.append(lattices.walk(words, own))
+        results = []
+        for key, end, size in zip(keys.tolist(), ends.tolist(), sizes.tolist()):
+            own = [(path[begins[end - size] : begins[end]], begins[end - size : end + 1] - begins[end - size]) for path, begins in walks]
+            paths = sample_paths(lattices, words[end - size : end], own, key)
+            results.append([(self.vocabulary.spell(lattices.piece[path]), *scores) for path, *scores in paths])
+        return results
 
 
 def sample_segmentations(docs: DataFrame, model: str, samples: int = 2, seed: int = 42, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -256,11 +324,11 @@ def sample_segmentations(docs: DataFrame, model: str, samples: int = 2, seed: in
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(model)
+        segmenter = Segmenter(Vocabulary(model), samples)
         for batch in batches:
             group = batch.text.str.len().cumsum() // GROUP_CHARS
             for _, part in batch.groupby(group):
-                found = segment_group(list(part.text), part.key.to_numpy(np.int64).view(np.uint64), vocabulary, samples)
+                found = segmenter.segment(list(part.text), part.key.to_numpy(np.int64).view(np.uint64))
                 out = [(id_, i, *one) for id_, own in zip(part.id, found) for i, one in enumerate(own)]
                 yield pd.DataFrame(out, columns=["id", "sample", "pieces", "log_probability", "log_inclusion"])
 
