@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from textsift.llm.mixing import mix_sources, share_targets
-from textsift.llm.segmentation import LONG_WORD, Segmenter, Vocabulary, decode_pieces, sample_segmentations
+from textsift.llm.segmentation import LONG_WORD, Vocabulary, decode_pieces, sample_segmentations, segment_group
 from textsift.llm.token_cache import count_tokens
 from textsift.llm.warc import derivative_records, plain_text, warc_bytes
 from textsift.llm.words import mix
@@ -65,7 +65,7 @@ def test_long_words_are_parted_where_no_piece_crosses():
 def test_pieces_are_drawn_anywhere_in_a_text_without_spaces():
     """Around the 200th character, samples have pieces across the same places of the repeated word as near the start."""
     text = "interestingly" * 40
-    found = Segmenter(Vocabulary(MODEL), 2).segment([text] * 60, mix(np.arange(60, dtype=np.uint64)))
+    found = segment_group([text] * 60, mix(np.arange(60, dtype=np.uint64)), Vocabulary(MODEL), 2)
     processor, crossed = SentencePieceProcessor(model_file=MODEL), set()
     for path in (path for own in found for path, _, _ in own):
         pieces = [processor.id_to_piece(i) for i in path.tolist()]
@@ -76,21 +76,10 @@ def test_pieces_are_drawn_anywhere_in_a_text_without_spaces():
     assert late == early and len(late) >= 10
 
 
-@needs_model
-def test_kept_lattices_change_nothing():
-    texts = [" ".join(["the cat", "sat oddly" * (i % 3), f"w{i}"] * 4) for i in range(40)]
-    keys = mix(np.arange(40, dtype=np.uint64))
-    kept, vocabulary = Segmenter(Vocabulary(MODEL), 2), Vocabulary(MODEL)
-    for i in range(0, 40, 8):
-        found, alone = kept.segment(texts[i : i + 8], keys[i : i + 8]), Segmenter(vocabulary, 2).segment(texts[i : i + 8], keys[i : i + 8])
-        assert [[p.tolist() for p, _, _ in own] for own in found] == [[p.tolist() for p, _, _ in own] for own in alone]
-    assert kept.known
-
-
 @needs_model
 def test_samples_have_the_probabilities_of_drawing_without_replacement():
     n = 6000
-    found = Segmenter(Vocabulary(MODEL), 2).segment(["the at"] * n, mix(np.arange(n, dtype=np.uint64)))
+    found = segment_group(["the at"] * n, mix(np.arange(n, dtype=np.uint64)), Vocabulary(MODEL), 2)
     chance = {tuple(path): np.exp(log) for own in found for path, log, _ in own}
     assert sum(chance.values()) == pytest.approx(1, abs=0.01)
     first, second = (Counter(tuple(own[i][0]) for own in found) for i in range(2))

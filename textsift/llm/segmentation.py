@@ -10,8 +10,8 @@ value is opened, its best path is taken out, and what is left of it is parted by
 where the paths leave that one.
 
 No piece runs over the end of a word, so a text's lattice is a row of word
-lattices. A task builds them once per distinct word and walks them for all words of
-many texts at a time.
+lattices. These are built once per distinct word and walked for all words of many
+texts at a time.
 """
 
 from __future__ import annotations
@@ -33,8 +33,6 @@ from pyspark.sql import functions as F
 from textsift.llm.words import mix
 
 GROUP_CHARS = 400_000  # of the texts that are worked on together
-KEPT_EDGES = 1_000_000  # about, of the lattices that a task keeps
-OFTEN = 3  # times in a group make a task keep a word's lattice
 SPACED_WORD = re.compile(" *[^ ]+| +")
 LONG_WORD = 100  # characters; longer words are parted where no piece crosses, which keeps lattices short
 NEGLIGIBLE = -45.0  # log-probability of a set of paths that double precision cannot tell from none
@@ -42,7 +40,7 @@ HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Vocabulary:
-    """The pieces of a ``.model`` file, found by their characters' hash.
+    """The pieces of a ``.model`` file, found by their characters' hash; ``by_length`` also has their beginnings, with -1 as id.
 
     A file of the unigram kind has log-probabilities. One of the BPE kind ranks its
     pieces by how early they were merged, frequent ones first; there a piece's
@@ -65,14 +63,14 @@ class Vocabulary:
         self.least = -math.log(len(model.pieces)) if ranked else min(score for _, _, score in normal)
         self.by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         for length in range(1, max(len(text) for _, text, _ in normal) + 1):
-            own = [(i, text, score) for i, text, score in normal if len(text) == length]
-            codes = np.array([[ord(c) for c in text] for _, text, _ in own], np.uint64).reshape(-1, length)
+            own = {text[:length]: (-1, 0.0) for _, text, _ in normal if len(text) > length}
+            own |= {text: (i, -math.log(3 + max(0.0, -score if score > -1e8 else 0.0)) if ranked else score) for i, text, score in normal if len(text) == length}
+            codes = np.array([[ord(c) for c in text] for text in own], np.uint64).reshape(-1, length)
             hashes = np.zeros(len(own), np.uint64)
             for column in codes.T:
                 hashes = hashes * HASH_FACTOR + column
-            scores = [-math.log(3 + max(0.0, -score if score > -1e8 else 0.0)) if ranked else score for _, _, score in own]
-            order = np.argsort(hashes)
-            self.by_length[length] = hashes[order], np.array([i for i, _, _ in own], np.int32)[order], np.array(scores, np.float32)[order]
+            order, (ids, scores) = np.argsort(hashes), zip(*own.values())
+            self.by_length[length] = hashes[order], np.array(ids, np.int32)[order], np.array(scores, np.float32)[order]
 
     def matches(self, codes: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
         """For each length the places in ``codes`` where a piece begins, with its id and score; ``left`` characters remain in a word."""
@@ -81,10 +79,11 @@ class Vocabulary:
             inside = left[at] >= length
             at, hashes = at[inside], hashes[inside]
             hashes = hashes * HASH_FACTOR + codes[at + length - 1]
-            if len(known):
-                place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                hit = np.flatnonzero(known[place] == hashes)
-                yield at[hit], length, ids[place[hit]], scores[place[hit]]
+            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            begun = known[place] == hashes
+            at, hashes, place = at[begun], hashes[begun], place[begun]
+            whole = ids[place] >= 0
+            yield at[whole], length, ids[place[whole]], scores[place[whole]]
 
     def parts(self, word: str) -> list[str]:
         """A long word cut, every ``LONG_WORD`` characters or later, where no piece of it crosses."""
@@ -164,16 +163,6 @@ class WordLattices:
         self.upto[heads + counts[order] - 1] = np.inf
         self.next = np.where(at_end, np.int32(-1), to)
 
-    def __add__(self, more: WordLattices) -> WordLattices:
-        """The lattices of both, those of ``more`` behind."""
-        both, states, edges = object.__new__(WordLattices), len(self.first_edge), len(self.source)
-        shifts = {"start": states, "first_edge": edges, "source": np.int32(states), "piece": None, "log_share": None, "upto": None}
-        for name, shift in shifts.items():
-            own, other = getattr(self, name), getattr(more, name)
-            setattr(both, name, np.concatenate([own, other if shift is None else other + shift]))
-        both.next = np.concatenate([self.next, np.where(more.next < 0, more.next, more.next + np.int32(states))])
-        return both
-
     def walk(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path through each word, as edges one after another, and where each word's edges begin."""
         state, at, steps, counts = self.start[words], np.arange(len(words)), [], np.zeros(len(words), np.int64)
@@ -261,57 +250,33 @@ def _log_chance(x: float) -> float:
     return x if x < -30 else math.log(-math.expm1(-math.exp(min(x, 30))))
 
 
-class Segmenter:
-    """Segments groups of texts, keeping the lattices of words that it often meets."""
-
-    def __init__(self, vocabulary: Vocabulary, samples: int):
-        self.vocabulary, self.samples = vocabulary, samples
-        self.known: dict[str, int] = {}
-        self.kept: WordLattices | None = None
-
-    def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, WordLattices | None]:
-        """How many words each text has, the numbers of all words' lattices, and these."""
-        rows = [SPACED_WORD.findall(" " + text.replace("▁", " ")) if text else [] for text in texts]
-        numbers, known, kept = defaultdict(itertools.count(len(self.known)).__next__, self.known), len(self.known), self.kept
-        found = self._numbered(rows, numbers)
-        if max(map(len, itertools.islice(numbers, known, None)), default=0) > LONG_WORD:
-            rows = [[part for word in row for part in (self.vocabulary.parts(word) if len(word) > LONG_WORD else [word])] for row in rows]
-            numbers = defaultdict(itertools.count(known).__next__, self.known)
-            found = self._numbered(rows, numbers)
-        sizes, new = np.array([len(row) for row in rows]), list(itertools.islice(numbers, known, None))
-        if not new:
-            return sizes, found, kept
-        own = WordLattices(new, self.vocabulary)
-        if kept is None or len(kept.source) < KEPT_EDGES:
-            times = np.bincount(found, minlength=len(numbers))[known:]
-            often = [word for word, n in zip(new, times.tolist()) if n >= OFTEN]
-            if often:
-                more = WordLattices(often, self.vocabulary)
-                self.kept = more if kept is None else kept + more
-                self.known |= {word: known + i for i, word in enumerate(often)}
-        return sizes, found, own if kept is None else kept + own
-
-    @staticmethod
-    def _numbered(rows: list[list[str]], numbers: dict[str, int]) -> np.ndarray:
-        return np.fromiter(map(numbers.__getitem__, itertools.chain.from_iterable(rows)), np.int32, sum(map(len, rows)))
-
-    def segment(self, texts: list[str], keys: np.ndarray) -> list[list[tuple[np.ndarray, float, float]]]:
-        """For each text its sampled segmentations: piece ids, log-probability, log-chance of inclusion."""
-        sizes, words, lattices = self.words(texts)
-        if not len(words):
-            return [[(np.zeros(0, np.int32), 0.0, 0.0)] for _ in texts]
-        ends = np.cumsum(sizes)
-        place = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
-        walks = []
-        for i in range(self.samples):
-            own = mix(np.repeat(keys, sizes) + (place * self.samples + i).astype(np.uint64) * HASH_FACTOR)
-            walks.append(lattices.walk(words, own))
-        results = []
-        for key, end, size in zip(keys.tolist(), ends.tolist(), sizes.tolist()):
-            own = [(path[begins[end - size] : begins[end]], begins[end - size : end + 1] - begins[end - size]) for path, begins in walks]
-            paths = sample_paths(lattices, words[end - size : end], own, key)
-            results.append([(self.vocabulary.spell(lattices.piece[path]), *scores) for path, *scores in paths])
-        return results
+def numbered_words(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """How many words each text has, a number for each of all their words, and the distinct words by number."""
+    rows = [SPACED_WORD.findall(" " + text.replace("▁", " ")) if text else [] for text in texts]
+    if max((len(word) for word in set(itertools.chain.from_iterable(rows))), default=0) > LONG_WORD:
+        rows = [[part for word in row for part in (vocabulary.parts(word) if len(word) > LONG_WORD else [word])] for row in rows]
+    sizes, numbers = np.array([len(row) for row in rows]), defaultdict(itertools.count().__next__)
+    words = np.fromiter(map(numbers.__getitem__, itertools.chain.from_iterable(rows)), np.int32, sizes.sum())
+    return sizes, words, list(numbers)
+
+
+def segment_group(texts: list[str], keys: np.ndarray, vocabulary: Vocabulary, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
+    """For each text its sampled segmentations: piece ids, log-probability, log-chance of inclusion."""
+    sizes, words, distinct = numbered_words(texts, vocabulary)
+    if not distinct:
+        return [[(np.zeros(0, np.int32), 0.0, 0.0)] for _ in texts]
+    lattices, ends = WordLattices(distinct, vocabulary), np.cumsum(sizes)
+    place = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+    walks = []
+    for i in range(samples):
+        own = mix(np.repeat(keys, sizes) + (place * samples + i).astype(np.uint64) * HASH_FACTOR)
+        walks.append(lattices.walk(words, own))
+    results = []
+    for key, end, size in zip(keys.tolist(), ends.tolist(), sizes.tolist()):
+        own = [(path[begins[end - size] : begins[end]], begins[end - size : end + 1] - begins[end - size]) for path, begins in walks]
+        paths = sample_paths(lattices, words[end - size : end], own, key)
+        results.append([(vocabulary.spell(lattices.piece[path]), *scores) for path, *scores in paths])
+    return results
 
 
 def sample_segmentations(docs: DataFrame, model: str, samples: int = 2, seed: int = 42, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -324,11 +289,11 @@ def sample_segmentations(docs: DataFrame, model: str, samples: int = 2, seed: in
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        segmenter = Segmenter(Vocabulary(model), samples)
+        vocabulary = Vocabulary(model)
         for batch in batches:
             group = batch.text.str.len().cumsum() // GROUP_CHARS
             for _, part in batch.groupby(group):
-                found = segmenter.segment(list(part.text), part.key.to_numpy(np.int64).view(np.uint64))
+                found = segment_group(list(part.text), part.key.to_numpy(np.int64).view(np.uint64), vocabulary, samples)
                 out = [(id_, i, *one) for id_, own in zip(part.id, found) for i, one in enumerate(own)]
                 yield pd.DataFrame(out, columns=["id", "sample", "pieces", "log_probability", "log_inclusion"])
 
