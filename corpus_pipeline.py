@@ -20,20 +20,26 @@ from textsift.llm.toxicity import fit_toxicity, toxic_probability
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose toxicity score is below the limit."""
+    """Documents whose toxicity score is below the limit. Null and empty texts are scored as texts without a word."""
     weights = fit_toxicity(docs, table(spark, root, "labels"))
     return docs.where(toxic_probability(weights) < ACCEPT_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, the first read, of every group with linked SimHash fingerprints."""
+    """One document, the first read, of every group with linked SimHash fingerprints.
+
+    Texts without a word, null ones among them, are copies of one another.
+    """
     rows, row = numbered(docs, "near-duplicates")
-    repeats = near_duplicates(rows, row).where("id <> component").select(F.col("id").alias("repeated_row"))
-    return rows.join(repeats, F.col(row) == F.col("repeated_row"), "left_anti").drop(row)
+    repeats = near_duplicates(rows, row).where("id <> component").select(F.col("id").alias(row))
+    return rows.join(repeats, row, "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; ``n_chars`` follows the text."""
+    """Documents without the passages that an earlier one has; ``n_chars`` follows the text.
+
+    A document of which nothing is left goes. One that was empty, or null, stays as it is.
+    """
     rows, row = numbered(docs, "passages")
     left = remove_passages(rows, staged(shared_passages(rows, row), "shared"), row).drop(row)
     return left.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else left
@@ -42,7 +48,8 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix takes them: each once at least, those of favoured sources up to twice.
 
-    Sources, by code point, are wanted 2, 1.25 and 1.5 times their size, and again from 2.
+    Sources, by code point and null last, are wanted 2, 1.25 and 1.5 times their size, and again
+    from 2. Documents without a word are taken once.
     """
     rows, row = numbered(docs, "mix")
     sizes = rows.groupBy("source").agg(F.sum(word_count()).alias("size"))
@@ -58,7 +65,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def segment(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Two different segmentations of every document."""
+    """Two different segmentations of every document; one without text has a single, empty one."""
     return sample_segmentations(docs, piece_model()).withColumnRenamed("id", "doc_id")
 
 
