@@ -19,7 +19,7 @@ from textsift.llm.passages import shared_passages
 from textsift.llm.quality_rules import accepted, quality_counts, safe_levels
 from textsift.llm.segmentation import sample_segmentations
 from textsift.llm.simhash import near_duplicates
-from textsift.llm.stages import staged
+from textsift.llm.stages import small_batches, staged
 from textsift.llm.token_cache import count_tokens
 from textsift.llm.toxicity import fit_toxicity, toxic_probability
 from textsift.session import broadcast_if_few, output_path
@@ -29,7 +29,8 @@ ACCEPT_FROM = 0.3  # score from which a classifier's prediction is 1
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
+    """One of the folder's tables, in a session set up for long texts."""
+    small_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

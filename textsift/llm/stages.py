@@ -4,12 +4,24 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.session import output_path
 
 
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession, rows: int = 2_000) -> None:
+    """Hand Python at most ``rows`` documents at a time from now on in this session, unless it has a lower setting.
+
+    Spark counts rows, not bytes, and its usual 10,000 whole documents would fill a worker's memory.
+    """
+    if not 0 < int(spark.conf.get(ROWS_PER_BATCH)) <= rows:
+        spark.conf.set(ROWS_PER_BATCH, str(rows))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
 
