@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from textsift.llm.components import connected_components
 from textsift.llm.imatch import add_fingerprints, compare, fit_lexicon, likeness
-from textsift.llm.passages import common_words, covering, remove_passages, run_hashes, shared_passages, without_words
+from textsift.llm.passages import common_words, covering, patchwork, remove_passages, run_hashes, shared_passages, without_words
 from textsift.llm.simhash import fingerprint, linked_fingerprints, near_duplicates
 from textsift.llm.words import word_ids
 
@@ -112,6 +112,25 @@ def test_short_passages_with_many_edits_are_found(spark):
     assert len({r.id for r in found}) >= 190
 
 
+def test_edited_passages_are_found_though_earlier_documents_hold_their_parts(spark):
+    draw, rows = random.Random(8), []
+    for i in range(100):
+        passage = words(1000 + i, 80)
+        for j, own in enumerate([passage[:40], passage[40:], passage, edit(passage, 0.075, draw)]):
+            rows.append((i + 1000 * j, " ".join(words(10_000 * (j + 1) + i, 60) + own + words(10_000 * (j + 6) + i, 60))))
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id for r in found} <= {i + 3000 for i in range(100)} and all(r.first_id == r.id - 1000 for r in found)
+    assert len({r.id for r in found}) >= 90
+
+
+def test_patchwork_is_made_of_short_parts():
+    at = np.arange(0, 80, 2)
+    assert patchwork(at, np.where(at < 40, 1, 2), 50).all()
+    assert not patchwork(at, np.full(40, 1), 50).any()
+    assert not patchwork(at, np.where(at < 60, 1, 2), 50).any()
+    assert not patchwork(at[:0], at[:0], 50).any()
+
+
 def test_two_passages_near_each_other_are_both_found(spark):
     one, two = words(1, 60), words(2, 60)
     texts = [one + words(3 + i, 50) + two for i in range(2)]

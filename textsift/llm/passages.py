@@ -12,6 +12,10 @@ The first document with a seed need not have the whole passage around it. Where
 document's shared seeds follow one another closely, all its runs of a passage's
 least length are therefore looked up too, each in the first document that has the
 whole run. So no passage that is the same word for word is missed.
+
+An edited passage may also be new as a whole while its parts stand in different
+earlier documents, each part too short to count. Seeds of such patchwork are
+linked a second time, to the first document that is patchwork there too.
 """
 
 from __future__ import annotations
@@ -36,6 +40,7 @@ CHAIN_WORDS = 12  # shorter chains are chance matches
 MARGIN = 96  # words on either side of a chain that are aligned too
 BAND = 12  # words by which one text may run ahead of the other beyond a chain's ends
 GAIN, LOSS = 3, 2  # there, for a common word and for one that differs, so that a lone common word outweighs a change before it
+PIECE_GAP = 25  # words between seeds up to which they count as one piece, and between pieces as one patchwork
 PART_LOSS = 10  # words not in common between two seeds, from which a chain may be parted there
 
 
@@ -115,6 +120,38 @@ def covering(passages: list[tuple[int, ...]], known: list[tuple[int, int]]) -> l
     return kept + [best] if best else kept
 
 
+def patchwork(at: np.ndarray, first_id: np.ndarray, min_words: int) -> np.ndarray:
+    """Which of a text's shared seeds lie in a stretch whose parts come from different documents, none of them long.
+
+    ``at`` are the places of the seeds, ``first_id`` the documents they point to. A
+    stretch may be shorter than ``min_words``, as edits can have taken its outer seeds.
+    """
+    chosen = np.zeros(len(at), bool)
+    if not len(at):
+        return chosen
+    order = np.lexsort((at, first_id))
+    places, ids = at[order], first_id[order]
+    heads = np.flatnonzero((np.diff(ids, prepend=ids[:1] - 1) != 0) | (np.diff(places, prepend=places[:1]) > PIECE_GAP))
+    lasts = np.append(heads[1:], len(at)) - 1
+    starts, ends = places[heads], places[lasts] + SEED_WORDS
+    reach = np.zeros(int(at.max()) + SEED_WORDS + 1, np.int32)
+    long = ends - starts >= min_words
+    np.add.at(reach, starts[long], 1)
+    np.add.at(reach, ends[long], -1)
+    inside = np.cumsum(np.cumsum(reach) > 0)  # words up to each place that long parts hold
+    short = np.flatnonzero(~long & (ends - starts >= CHAIN_WORDS) & (inside[ends - 1] - inside[starts] < ends - starts - 1))
+    short = short[np.argsort(starts[short], kind="stable")]
+    if len(short) < 2:
+        return chosen
+    upto = np.maximum.accumulate(ends[short])
+    breaks = np.flatnonzero(starts[short][1:] - upto[:-1] > PIECE_GAP) + 1
+    for group in np.split(short, breaks):
+        if ends[group].max() - starts[group[0]] >= min_words - PIECE_GAP and len(np.unique(ids[heads[group]])) > 1:
+            for piece in group:
+                chosen[order[heads[piece] : lasts[piece] + 1]] = True
+    return chosen
+
+
 def chain(own: np.ndarray, other: np.ndarray) -> list[list[int]]:
     """Split matches, given by their positions in two texts, into chains that go forward in both.
 
@@ -123,7 +160,11 @@ def chain(own: np.ndarray, other: np.ndarray) -> list[list[int]]:
     far, so each match finds what to follow in logarithmic time. Chains are
     indices of matches, the best chain first; a match is in one chain at most.
     """
-    order = np.lexsort((-other, own)).tolist()
+    order = np.lexsort((-other, own))
+    steps, leaps = np.diff(own[order]), np.diff(other[order])
+    if (steps > 0).all() and (leaps > 0).all() and (GAP_COST * (steps + leaps) < SEED_WORDS).all():
+        return [order.tolist()]  # every match follows the one before it, and gains by it
+    order = order.tolist()
     rank = (np.unique(other, return_inverse=True)[1] + 1).tolist()
     size, reach = max(rank, default=0), (GAP_COST * (own + other)).tolist()
     best: list[tuple[float, int]] = [(-np.inf, -1)] * (size + 1)
@@ -250,12 +291,29 @@ def shared_passages(
     def chain_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for id_, first_id, own, other in batch.itertuples(index=False):
-                for found in chain(own, other):
-                    if own[found[-1]] - own[found[0]] + SEED_WORDS >= CHAIN_WORDS:
-                        rows.append((id_, first_id, own[found], other[found]))
+            for id_, at, first_id, first_at in batch.itertuples(index=False):
+                order = np.lexsort((at, first_id))
+                order = order[first_id[order] < id_]
+                for part in np.split(order, np.flatnonzero(np.diff(first_id[order])) + 1):
+                    if len(part) < 2 or at[part[-1]] - at[part[0]] + SEED_WORDS < CHAIN_WORDS:
+                        continue
+                    own, other = at[part], first_at[part]
+                    for found in chain(own, other):
+                        if own[found[-1]] - own[found[0]] + SEED_WORDS >= CHAIN_WORDS:
+                            rows.append((id_, first_id[part[0]], own[found], other[found]))
             yield pd.DataFrame(rows, columns=["id", "first_id", "own_at", "first_at"])
 
+    def patch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for id_, at, first_id, first_at in batch.itertuples(index=False):
+                earlier = np.flatnonzero(first_id < id_)
+                chosen = earlier[patchwork(at[earlier], first_id[earlier], min_words)]
+                # a seed's first place stands for the seed
+                place = mix(mix(first_id[chosen].astype(np.uint64)) + first_at[chosen].astype(np.uint64)).view(np.int64)
+                first = np.zeros(len(chosen), bool)
+                first[np.unique(place, return_index=True)[1]] = True
+                yield pd.DataFrame({"id": id_, "at": at[chosen], "place": place, "first": first})
+
     def word_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             # two bytes a word are enough to tell neighbours apart
@@ -309,13 +367,16 @@ def shared_passages(
         firsts = staged(firsts.where("first_id < last_id").drop("last_id"), f"shared-{key}s")
         return found.select("id", "at", key).join(firsts, key)
 
+    def by_document(linked: DataFrame) -> DataFrame:
+        """A row per document with the places of its shared seeds, in order, and those they point to."""
+        seeds = F.sort_array(F.collect_list(F.struct("at", "first_id", "first_at"))).alias("m")
+        return linked.groupBy("id").agg(seeds).where(F.size("m") > 1).select("id", "m.at", "m.first_id", "m.first_at")
+
     found = texts.mapInPandas(seed_rows, "id long, at int, seed long, first boolean")
-    held = staged(with_first(found, "seed").drop("seed"), "shared-places")
-    matches = held.where("id > first_id")
-    pairs = matches.groupBy("id", "first_id").agg(F.sort_array(F.collect_list(F.struct("at", "first_at"))).alias("m")).where(F.size("m") > 1)
-    chains = pairs.select("id", "first_id", F.col("m.at").alias("own_at"), F.col("m.first_at").alias("first_at")).mapInPandas(
-        chain_rows, "id long, first_id long, own_at array<int>, first_at array<int>"
-    )
+    held = staged(by_document(with_first(found, "seed")), "shared-places")
+    patches = staged(held.mapInPandas(patch_rows, "id long, at int, place long, first boolean"), "patchwork")
+    linked = held.unionByName(by_document(with_first(patches, "place").where("id > first_id")))
+    chains = linked.mapInPandas(chain_rows, "id long, first_id long, own_at array<int>, first_at array<int>")
     words = texts.mapInPandas(word_rows, "id long, words binary")
 
     def cut(df: DataFrame, key: str, at: str, skip: str, part: str) -> DataFrame:
@@ -332,8 +393,7 @@ def shared_passages(
     passages = passages.where((F.col("end_word") - F.col("start_word") >= min_words) & (F.col("common") >= min_common)).distinct()
     passages = staged(passages, "aligned")
 
-    places = held.groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("at")).where(F.size("at") > 1)
-    shared = places.join(words, "id").mapInPandas(stretch_rows, "id long, starts array<int>, parts array<binary>")
+    shared = held.select("id", "at").join(words, "id").mapInPandas(stretch_rows, "id long, starts array<int>, parts array<binary>")
     runs = staged(shared, "stretches").mapInPandas(run_rows, "id long, at int, run long, first boolean")
     same = with_first(runs, "run").where("id > first_id").groupBy("id").agg(F.collect_list(F.struct("at", "first_id", "first_at")).alias("m"))
     known = passages.groupBy(F.col("id").alias("own_id")).agg(F.collect_list("start_word").alias("starts"), F.collect_list("end_word").alias("ends"))
