@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from textsift.llm.mixing import mix_sources, share_targets
 from textsift.llm.segmentation import LONG_WORD, Vocabulary, decode_pieces, sample_segmentations, segment_group
 from textsift.llm.token_cache import count_tokens
-from textsift.llm.warc import derivative_records, plain_text, warc_bytes
+from textsift.llm.warc import derivative_records, derive, plain_text, uncompressed, warc_bytes
 from textsift.llm.words import mix
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -154,3 +155,25 @@ def test_derivatives_refer_to_their_response(spark):
     assert {"title: A & B", "language: en", "outlink: /next", "http-header-x-own: yes", f"conversion-record: {text.headers['WARC-Record-ID']}"} <= set(fields)
     assert warc_bytes({"WARC-Type": "metadata"}, b"x") == b"WARC/1.1\r\nWARC-Type: metadata\r\n\r\nx\r\n\r\n"
     assert plain_text("a <") == "a <"
+
+
+def test_damaged_and_unknown_encodings():
+    text = " ".join(str(i * i) for i in range(3000)).encode()
+    packed, bare = gzip.compress(text), zlib.compressobj(wbits=-15)
+    assert uncompressed(packed, "gzip") == (text, None) == uncompressed(zlib.compress(text), "deflate")
+    assert uncompressed(bare.compress(text) + bare.flush(), "deflate") == (text, None)
+    assert uncompressed(packed + packed, "x-gzip") == (text * 2, None) and uncompressed(gzip.compress(packed), "gzip, gzip") == (text, None)
+    # bodies cut and overwritten for the test
+    for broken in (packed[: len(packed) // 2], packed[: len(packed) // 2] + b"\xff" * 2000):
+        found, problem = uncompressed(broken, "gzip")
+        assert problem == "damaged gzip" and len(found) > len(text) // 4 and text.startswith(found[: len(text) // 4])
+    assert uncompressed(b"<p>plain", "gzip") == (b"<p>plain", "not gzip")
+    assert uncompressed(b"\x0b\x02", "br") == (b"", "unknown encoding br") and uncompressed(b"", "br") == (b"", None)
+
+
+def test_metadata_keeps_the_sources_headers():
+    headers = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-IP-Address": "192.0.2.1", "WARC-Truncated": "length", "Content-Length": "9"}
+    about, text = derive(headers, b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: br\r\n\r\n\x0b\x02\x80")
+    fields = about[1].decode().split("\r\n")
+    assert {"source-ip-address: 192.0.2.1", "source-truncated: length", "source-content-length: 9", "body-problem: unknown encoding br"} <= set(fields)
+    assert text[1] == b""

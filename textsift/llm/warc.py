@@ -9,7 +9,6 @@ Both name the response that they refer to, and keep its address, date and digest
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import html
 import re
@@ -28,6 +27,9 @@ TAG = re.compile(r"</?[a-z!?]" + TAG_REST, re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.I)
 LANGUAGE = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([\w-]+)""", re.I)
+GZIP_START = b"\x1f\x8b"
+STEP_BYTES = 256
+IN_HEADERS = {"warc-type", "warc-record-id", "warc-target-uri", "warc-date"}  # of the source, said by the new records' own headers
 CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.I)
 
 
@@ -36,8 +38,57 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def http_parts(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
-    """Status line, headers and body of an HTTP answer, the body without chunking and compression as far as it can be read."""
+def inflated(data: bytes, window: int) -> tuple[bytes, bool]:
+    """What can be read of compressed ``data``, and whether that is all of it; ``window`` is zlib's ``wbits``."""
+    found = []
+    while data:
+        reader, at = zlib.decompressobj(window), 0
+        try:
+            # in small steps, as a step with damage in it gives nothing
+            while at < len(data) and not reader.eof:
+                found.append(reader.decompress(data[at : at + STEP_BYTES]))
+                at += STEP_BYTES
+        except zlib.error:
+            return b"".join(found), False
+        if not reader.eof:
+            return b"".join(found) + reader.flush(), False
+        data = reader.unused_data + data[at:]
+        if not data.startswith(GZIP_START):
+            break  # padding; a gzip body may also go on with another member
+    return b"".join(found), True
+
+
+def uncompressed(body: bytes, encodings: str) -> tuple[bytes, str | None]:
+    """``body`` without its content encodings, and what is wrong with it, if anything.
+
+    A cut or damaged body is read as far as it goes. One in an unknown encoding counts as
+    empty, and one that is not compressed although its header says so is taken as it is.
+    """
+    problem = None
+    for name in reversed([part.strip() for part in encodings.split(",")]):
+        if name in ("", "identity") or not body:
+            continue
+        if name in ("gzip", "x-gzip"):
+            if not body.startswith(GZIP_START):
+                problem = f"not {name}"
+                continue
+            body, whole = inflated(body, 31)
+        elif name == "deflate":
+            # some servers leave out the zlib header
+            found, whole = max((inflated(body, window) for window in (15, -15)), key=lambda x: (x[1], len(x[0])))
+            if not found and not whole:
+                problem = f"not {name}"
+                continue
+            body = found
+        else:
+            return b"", f"unknown encoding {name}"
+        if not whole:
+            problem = f"damaged {name}"
+    return body, problem
+
+
+def http_parts(block: bytes) -> tuple[str, list[tuple[str, str]], bytes, str | None]:
+    """Status line, headers and body of an HTTP answer, the body without chunking and compression, and what is wrong with it."""
     head, _, body = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     headers = [(name.strip(), value.strip()) for name, colon, value in (line.partition(":") for line in lines) if colon]
@@ -48,14 +99,7 @@ def http_parts(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
             chunks.append(rest[size.end() : size.end() + int(size[1], 16)])
             rest = rest[size.end() + int(size[1], 16) :]
         body = b"".join(chunks) or body
-    try:
-        if "gzip" in named.get("content-encoding", ""):
-            body = gzip.decompress(body)
-        elif "deflate" in named.get("content-encoding", ""):
-            body = zlib.decompress(body)
-    except (OSError, EOFError, zlib.error):
-        pass  # a damaged or mislabelled body is taken as it is
-    return status, headers, body
+    return status, headers, *uncompressed(body, named.get("content-encoding", ""))
 
 
 def decoded(body: bytes, content_type: str) -> str:
@@ -76,7 +120,7 @@ def plain_text(page: str) -> str:
 def derive(headers: dict[str, str], block: bytes) -> list[tuple[dict[str, str], bytes]]:
     """The metadata and the conversion record of one response, as headers and block."""
     source = {name.lower(): value for name, value in headers.items() if value is not None}
-    status, http, body = http_parts(block)
+    status, http, body, problem = http_parts(block)
     content_type = next((value for name, value in http if name.lower() == "content-type"), "")
     marked = "html" in content_type.lower() or not content_type and b"<" in body
     page = decoded(body, content_type) if marked or content_type.lower().startswith("text/") or not content_type else ""
@@ -84,7 +128,8 @@ def derive(headers: dict[str, str], block: bytes) -> list[tuple[dict[str, str],
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{own_id}#{kind}')}>" for kind in ("metadata", "conversion")}
     fields = [("conversion-record", ids["conversion"]), ("http-status", status)]
     fields += [(f"http-header-{name.lower()}", value) for name, value in http]
-    fields += [(f"source-{name.removeprefix('warc-')}", source[name]) for name in ("warc-block-digest", "warc-payload-digest") if name in source]
+    fields += [(f"source-{name.removeprefix('warc-')}", value) for name, value in source.items() if name not in IN_HEADERS]
+    fields += [("body-problem", problem)] if problem else []
     if marked:
         found = [("title", TITLE.search(page)), ("language", LANGUAGE.search(page))]
         fields += [(name, " ".join(html.unescape(match[1]).split())) for name, match in found if match]
@@ -113,7 +158,8 @@ def derivative_records(responses: DataFrame, id_column: str) -> DataFrame:
     ``responses`` has an id of any type, ``headers`` (a map of WARC headers) and
     ``block`` (the HTTP answer's bytes). Records of other types are passed over. Null
     headers or blocks count as empty: a record without an id refers to nothing, and
-    an empty answer gives an empty text. The same response always gives the same
+    an empty answer gives an empty text. Cut or damaged bodies are read as far as they
+    go and those in an unknown encoding give an empty text; the metadata says so. The same response always gives the same
     records, ids included, so repeated rows give equal records.
     """
 
