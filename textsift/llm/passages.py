@@ -134,6 +134,8 @@ def patchwork(at: np.ndarray, first_id: np.ndarray, min_words: int) -> np.ndarra
     heads = np.flatnonzero((np.diff(ids, prepend=ids[:1] - 1) != 0) | (np.diff(places, prepend=places[:1]) > PIECE_GAP))
     lasts = np.append(heads[1:], len(at)) - 1
     starts, ends = places[heads], places[lasts] + SEED_WORDS
+    if np.count_nonzero(ends - starts >= CHAIN_WORDS) < 2:
+        return chosen
     reach = np.zeros(int(at.max()) + SEED_WORDS + 1, np.int32)
     long = ends - starts >= min_words
     np.add.at(reach, starts[long], 1)
@@ -305,14 +307,22 @@ def shared_passages(
 
     def patch_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            ids, ats, places, firsts = [], [], [], []
             for id_, at, first_id, first_at in batch.itertuples(index=False):
                 earlier = np.flatnonzero(first_id < id_)
+                if not len(earlier) or at[earlier[-1]] - at[earlier[0]] < min_words - PIECE_GAP - SEED_WORDS:
+                    continue
                 chosen = earlier[patchwork(at[earlier], first_id[earlier], min_words)]
+                if not len(chosen):
+                    continue
                 # a seed's first place stands for the seed
                 place = mix(mix(first_id[chosen].astype(np.uint64)) + first_at[chosen].astype(np.uint64)).view(np.int64)
                 first = np.zeros(len(chosen), bool)
                 first[np.unique(place, return_index=True)[1]] = True
-                yield pd.DataFrame({"id": id_, "at": at[chosen], "place": place, "first": first})
+                for column, values in zip((ids, ats, places, firsts), (np.full(len(chosen), id_), at[chosen], place, first)):
+                    column.append(values)
+            if ids:
+                yield pd.DataFrame({"id": np.concatenate(ids), "at": np.concatenate(ats), "place": np.concatenate(places), "first": np.concatenate(firsts)})
 
     def word_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -373,7 +383,9 @@ def shared_passages(
         return linked.groupBy("id").agg(seeds).where(F.size("m") > 1).select("id", "m.at", "m.first_id", "m.first_at")
 
     found = texts.mapInPandas(seed_rows, "id long, at int, seed long, first boolean")
-    held = staged(by_document(with_first(found, "seed")), "shared-places")
+    # written before it is grouped, so that the shuffled seeds can go first
+    held = staged(with_first(found, "seed").drop("seed"), "shared-places")
+    held = staged(by_document(held), "shared-by-document")
     patches = staged(held.mapInPandas(patch_rows, "id long, at int, place long, first boolean"), "patchwork")
     linked = held.unionByName(by_document(with_first(patches, "place").where("id > first_id")))
     chains = linked.mapInPandas(chain_rows, "id long, first_id long, own_at array<int>, first_at array<int>")
