@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsift.functions.vectors import dot_literal, sigmoid
@@ -76,6 +76,24 @@ def word_weights(vectors, models: list[LinearModel]) -> DataFrame:
     )
 
 
+def token_contributions(docs: DataFrame, key: str, vectors, model: LinearModel) -> DataFrame:
+    """What each known token adds to the margin of the documents that ``model`` flags, those with a margin above 0.
+
+    Returns ``key, token, n_occurrences, contribution``. The intercept and a document's
+    contributions add up to its margin. ``docs`` must be hash-partitioned by ``key``; nothing
+    is shuffled then but word weights too large to broadcast.
+    """
+    from textsift.functions.text import tokens
+    from textsift.session import maybe_broadcast
+
+    weights = maybe_broadcast(word_weights(vectors, [model]), vectors.est_bytes)
+    found = docs.select(key, tokens("text").alias("_tokens")).select(key, F.size("_tokens").alias("_n"), F.explode("_tokens").alias("token"))
+    counts = found.join(weights, F.col("token") == F.col("word")).groupBy(key, "_n", "token", "_w0").agg(F.count("*").alias("n_occurrences"))
+    added = counts.withColumn("contribution", F.col("n_occurrences") * F.col("_w0") / F.col("_n"))
+    margin = F.lit(model.intercept) + F.sum("contribution").over(Window.partitionBy(key))
+    return added.withColumn("_margin", margin).where("_margin > 0").select(key, "token", "n_occurrences", "contribution")
+
+
 def score_documents(
     docs: DataFrame,
     key: list[str],

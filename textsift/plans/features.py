@@ -15,6 +15,7 @@ from textsift.operators import folds, logistic, metrics, tokens
 from textsift.operators.corpus import KEY
 from textsift.operators.embed import VectorTable, embed, token_coverage
 from textsift.operators.scoring import load_model, load_models, score_documents
+from textsift.operators.word_counts import score_word_counts, token_log_odds
 from textsift.plans.corpus import labelled
 from textsift.session import output_path, sized_for_training
 from textsift.sources.tables import read_table
@@ -125,6 +126,20 @@ def supplied_model_holdout_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB statements of the same results, over views named after the tables.
+def word_count_baseline(spark: SparkSession, root: str, report_out: str | None = None) -> DataFrame:
+    """Every test record scored by naive Bayes on word counts, which any better classifier has to beat.
+
+    The AUC and per-class recall on the test records are written to ``report_out``.
+    """
+    records = labelled(spark, root)
+    weights, prior = token_log_odds(records.where("split = 'train'"))
+    scored = score_word_counts(records.where("split = 'test'"), KEY, weights, prior)
+    auc = metrics.exact_auc(scored, "log_odds", "label")
+    report = auc.join(metrics.recall_pivot(metrics.class_recall(scored), []))
+    report.write.mode("overwrite").parquet(report_out or output_path(spark, "word_count_report", root))
+    return scored
+
+
 def _duckdb_features(records_sql: str) -> str:
     from textsift.plans.inbound import duckdb_tokens
 
@@ -149,10 +164,14 @@ def _records_sql() -> str:
     return CORPUS_RECORDS_DUCKDB
 
 
-def _tokens_sql() -> str:
+def _token_list_sql() -> str:
     from textsift.plans.inbound import duckdb_tokens
 
-    return f"SELECT split, label, unnest({duckdb_tokens('text')}) AS token FROM ({_records_sql()})"
+    return duckdb_tokens("text")
+
+
+def _tokens_sql() -> str:
+    return f"SELECT split, label, unnest({_token_list_sql()}) AS token FROM ({_records_sql()})"
 
 
 CORPUS_FEATURES_DUCKDB = _duckdb_features(_records_sql())
@@ -171,6 +190,17 @@ FROM (SELECT label, token, CAST(count(*) AS BIGINT) AS n FROM ({_tokens_sql()})
       GROUP BY label, token)
 QUALIFY rank <= 20
 """
+WORD_COUNT_BASELINE_DUCKDB = f"""
+WITH r AS (SELECT file_name, line_no, split, label, {_token_list_sql()} AS toks FROM ({_records_sql()})),
+t AS (SELECT label, unnest(toks) AS token FROM r WHERE split = 'train'),
+c AS (SELECT token, count(*) FILTER (WHERE label = 1.0) AS s, count(*) FILTER (WHERE label = 0.0) AS h FROM t GROUP BY token),
+w AS (SELECT token, ln((1 + s) / (count(*) OVER () + sum(s) OVER ())) - ln((1 + h) / (count(*) OVER () + sum(h) OVER ())) AS weight FROM c),
+p AS (SELECT ln((1 + count(*) FILTER (WHERE label = 1.0)) / (1 + count(*) FILTER (WHERE label = 0.0))) AS prior FROM r WHERE split = 'train'),
+o AS (SELECT file_name, line_no, sum(weight) AS odds
+      FROM (SELECT file_name, line_no, unnest(toks) AS token FROM r WHERE split = 'test') JOIN w USING (token) GROUP BY ALL)
+SELECT file_name, line_no, label, prior + coalesce(odds, 0) AS log_odds, CASE WHEN prior + coalesce(odds, 0) > 0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM (SELECT * FROM r WHERE split = 'test') LEFT JOIN o USING (file_name, line_no), p
+"""
 SCORE_TEST_SPLIT_DUCKDB = f"""
 WITH f AS ({_duckdb_features(_records_sql())}),
 m AS (SELECT file_name, line_no, label, intercept + list_dot_product(coefficients, features) AS margin

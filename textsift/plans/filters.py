@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsift.operators import metrics
-from textsift.session import broadcast_if_few
+from textsift.operators.consensus import consensus
+from textsift.session import broadcast_if_few, output_path
 from textsift.sources.tables import read_table
 
 DEFAULT_FILTER_VERSION = "nb-2026.2"
@@ -90,6 +91,21 @@ def filter_version_disagreement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def consensus_spam_labels(spark: SparkSession, root: str, rounds: int = 50, rates_out: str | None = None) -> DataFrame:
+    """Each judged message's spam probability from all filters' and reviewers' verdicts, weighed by their reliability.
+
+    The hit and false-alarm rate of every source is written to ``rates_out``. Repeated rows count once.
+    """
+    rows = filter_scores(spark, root).distinct()
+    filters = F.struct(F.concat(F.lit("filter "), "filter_version").alias("source"), F.col("prediction").alias("verdict"))
+    reviewers = F.struct(F.lit("reviewers").alias("source"), F.col("label").alias("verdict"))
+    votes = rows.select("msg_id", F.explode(F.array(filters, reviewers)).alias("vote")).where("vote.verdict IN (0.0, 1.0)")
+    found, rates = consensus(votes.select("msg_id", "vote.source", (F.col("vote.verdict") == 1.0).alias("spam")), rounds)
+    table = spark.createDataFrame([(source, *rate) for source, rate in rates.items()], "source string, hit double, false_alarm double")
+    table.write.mode("overwrite").parquet(rates_out or output_path(spark, "source_reliability", root))
+    return found
+
+
 def _auc_duckdb(where: str, group: str | None) -> str:
     g = f"{group}, " if group else ""
     part = f"PARTITION BY {group} " if group else ""

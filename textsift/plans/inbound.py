@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from textsift.operators import inbound, metrics, tokens
 from textsift.operators.embed import VectorTable, embed
-from textsift.operators.scoring import load_model, load_models, score_documents
+from textsift.operators.scoring import load_model, load_models, score_documents, token_contributions
 from textsift.session import output_path
 from textsift.sources.tables import read_table
 
@@ -92,6 +92,12 @@ def score_messages(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL
     )
 
 
+def explain_flagged_messages(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
+    """For every message that a supplied model flags, how much each known token speaks for spam, or against it."""
+    model = load_model(read_table(spark, root, "classifier_models"), model_id)
+    return token_contributions(messages(spark, root), "msg_id", word_vectors(spark, root), model)
+
+
 def batch_scores(spark: SparkSession, root: str, model_id: str = DEFAULT_MODEL_ID) -> DataFrame:
     """Distinct messages with sender, times, probability and prediction under a supplied model."""
     s = scored_messages(spark, root, model_id, keep=MESSAGE_COLUMNS)
@@ -241,6 +247,14 @@ SCORE_MESSAGES_DUCKDB = f"""
 SELECT msg_id, [-margin, margin] AS raw_prediction, [1.0 - probability, probability] AS probability, prediction
 FROM ({DUCKDB_SCORED})
 """
+EXPLAIN_FLAGGED_MESSAGES_DUCKDB = f"""
+WITH flagged AS (SELECT msg_id, n_tokens FROM ({DUCKDB_SCORED}) WHERE margin > 0),
+t AS (SELECT msg_id, unnest(toks) AS token FROM (SELECT DISTINCT msg_id, {duckdb_tokens("text")} AS toks FROM inbound_sms)),
+c AS (SELECT msg_id, token, count(*) AS n_occurrences FROM t GROUP BY ALL)
+SELECT msg_id, token, n_occurrences, n_occurrences * list_dot_product(coefficients, CAST(vector AS DOUBLE[])) / n_tokens AS contribution
+FROM c JOIN flagged USING (msg_id) JOIN word_vectors ON token = word,
+     (SELECT coefficients FROM classifier_models WHERE model_id = '{DEFAULT_MODEL_ID}')
+"""
 BATCH_SCORE_INBOUND_DUCKDB = f"""
 SELECT msg_id, '{DEFAULT_MODEL_ID}' AS model_id, sender, sent_at, received_at, probability, prediction
 FROM ({DUCKDB_SCORED})
