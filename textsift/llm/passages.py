@@ -21,7 +21,7 @@ linked a second time, to the first document that is patchwork there too.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
-from textsift.llm.stages import staged, text_bytes
+from textsift.llm.stages import staged, staged_for_now, text_bytes
 from textsift.llm.words import mix, word_ids
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -370,12 +370,15 @@ def shared_passages(
                 rows += [(id_, *found, 1.0) for found in covering(joined(at, first_id, first_at, min_words), known)]
             yield pd.DataFrame(rows, columns=["id", "start_word", "end_word", "first_id", "first_start", "first_end", "common"])
 
-    def with_first(found: DataFrame, key: str) -> DataFrame:
-        """``found`` with the first document that has the same ``key``, and where; keys of one document only are left out."""
+    def with_first(found: DataFrame, key: str) -> tuple[DataFrame, Callable[[], None]]:
+        """``found`` with the first document that has the same ``key``, and where; keys of one document only are left out.
+
+        The function beside it deletes the files that the result is read from.
+        """
         firsts = found.where("first").groupBy(key).agg(F.min("id").alias("first_id"), F.min_by("at", "id").alias("first_at"), F.max("id").alias("last_id"))
         # read back from files, the shared keys are shuffled for the join itself, where Spark can split a very common one
-        firsts = staged(firsts.where("first_id < last_id").drop("last_id"), f"shared-{key}s")
-        return found.select("id", "at", key).join(firsts, key)
+        firsts, delete = staged_for_now(firsts.where("first_id < last_id").drop("last_id"), f"shared-{key}s")
+        return found.select("id", "at", key).join(firsts, key), delete
 
     def by_document(linked: DataFrame) -> DataFrame:
         """A row per document with the places of its shared seeds, in order, and those they point to."""
@@ -383,11 +386,14 @@ def shared_passages(
         return linked.groupBy("id").agg(seeds).where(F.size("m") > 1).select("id", "m.at", "m.first_id", "m.first_at")
 
     found = texts.mapInPandas(seed_rows, "id long, at int, seed long, first boolean")
-    # written before it is grouped, so that the shuffled seeds can go first
-    held = staged(with_first(found, "seed").drop("seed"), "shared-places")
-    held = staged(by_document(held), "shared-by-document")
+    # written before they are grouped, so that the seeds can go first
+    places, delete_seeds = with_first(found, "seed")
+    places, delete_places = staged_for_now(places.drop("seed"), "shared-places")
+    delete_seeds()
+    held = staged(by_document(places), "shared-by-document")
+    delete_places()
     patches = staged(held.mapInPandas(patch_rows, "id long, at int, place long, first boolean"), "patchwork")
-    linked = held.unionByName(by_document(with_first(patches, "place").where("id > first_id")))
+    linked = held.unionByName(by_document(with_first(patches, "place")[0].where("id > first_id")))
     chains = linked.mapInPandas(chain_rows, "id long, first_id long, own_at array<int>, first_at array<int>")
     words = texts.mapInPandas(word_rows, "id long, words binary")
 
@@ -407,7 +413,7 @@ def shared_passages(
 
     shared = held.select("id", "at").join(words, "id").mapInPandas(stretch_rows, "id long, starts array<int>, parts array<binary>")
     runs = staged(shared, "stretches").mapInPandas(run_rows, "id long, at int, run long, first boolean")
-    same = with_first(runs, "run").where("id > first_id").groupBy("id").agg(F.collect_list(F.struct("at", "first_id", "first_at")).alias("m"))
+    same = with_first(runs, "run")[0].where("id > first_id").groupBy("id").agg(F.collect_list(F.struct("at", "first_id", "first_at")).alias("m"))
     known = passages.groupBy(F.col("id").alias("own_id")).agg(F.collect_list("start_word").alias("starts"), F.collect_list("end_word").alias("ends"))
     same = same.join(known, F.col("id") == F.col("own_id"), "left").select("id", "m.at", "m.first_id", "m.first_at", "starts", "ends")
     return passages.unionByName(same.mapInPandas(joined_rows, kinds))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,25 @@ def small_batches(spark: SparkSession, rows: int = 2_000) -> None:
         spark.conf.set(ROWS_PER_BATCH, str(rows))
 
 
+def staged_for_now(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """As ``staged``, and a function that deletes the files, for when a later table holds all that is needed of them."""
+    spark, path = df.sparkSession, output_path(df.sparkSession, f"stages/{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+
+    def delete() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), delete
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back.
 
     What follows starts from these files, so a lost executor never sends a job
     back to the start, and values such as generated row numbers stay fixed.
     """
-    path = output_path(df.sparkSession, f"stages/{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return staged_for_now(df, name)[0]
 
 
 def text_bytes(column: str = "text") -> Column:
