@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from textsift.llm.components import connected_components
+from textsift.llm.components import _contract, connected_components
 from textsift.llm.imatch import add_fingerprints, compare, fit_lexicon, likeness
 from textsift.llm.passages import common_words, covering, patchwork, remove_passages, run_hashes, shared_passages, without_words
 from textsift.llm.simhash import fingerprint, linked_fingerprints, near_duplicates
@@ -51,6 +52,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_near_duplicates_send_no_table_to_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "x y z")], "doc_id long, text string")
+    links = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
+    for found in (near_duplicates(docs), linked_fingerprints(docs.select(F.col("doc_id").alias("fingerprint"))), _contract(links)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_common_words_against_the_table():
     draw = random.Random(2)
     for _ in range(100):

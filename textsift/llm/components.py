@@ -12,9 +12,9 @@ def _contract(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step over links ``a > b``."""
     both = links.union(links.select("b", "a"))
     lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    large = both.where("b > a").join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
     lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-    moved = large.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = large.join(lowest.hint("merge"), "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(lowest.select("a", F.col("low").alias("b"))).distinct()
 
 
@@ -25,6 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     with a null end or equal ends link nothing. The root is the smallest node
     that can be reached. The number of rounds grows with the logarithm of a
     component's size; every round is a pair of joins over the remaining links.
+    These are merge joins: files of links are small for their number of rows, so that
+    Spark would take them for tables that fit the driver.
     """
     a, b = links.columns
     links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()

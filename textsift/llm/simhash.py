@@ -107,7 +107,7 @@ def linked_fingerprints(nodes: DataFrame, max_distance: int = 3) -> DataFrame:
     at_home = copies.where("home").select("block", "anchor", F.col("fingerprint").alias("a"))
     near = copies.select("block", "anchor", F.col("fingerprint").alias("b"))
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    return at_home.join(near, ["block", "anchor"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
+    return at_home.join(near.hint("merge"), ["block", "anchor"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def near_duplicates(
@@ -123,15 +123,15 @@ def near_duplicates(
     equal fingerprints are one node of the graph, however many they are, so
     copies are never paired. A null text is an empty one, texts without words
     are copies of each other, repeated rows each give a row, and a null id is
-    never a component unless it has no other.
+    never a component unless it has no other. All joins are merge joins, so that
+    no table that grows with ``docs`` is sent to the driver.
     """
     rows = staged(fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
     nodes = staged(rows.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
     roots = connected_components(linked_fingerprints(nodes, max_distance))
-    grouped = nodes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+    grouped = nodes.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     lowest = grouped.groupBy("root").agg(F.min("first").alias("component"))
-    return rows.join(grouped.join(lowest, "root").select("fingerprint", "component"), "fingerprint").select(
-        "id", "fingerprint", "component"
-    )
+    found = grouped.join(lowest.hint("merge"), "root").select("fingerprint", "component")
+    return rows.join(found.hint("merge"), "fingerprint").select("id", "fingerprint", "component")
