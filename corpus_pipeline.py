@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """
     rows, row = numbered(docs, "near-duplicates")
     repeats = near_duplicates(rows, row).where("id <> component").select(F.col("id").alias(row))
-    return rows.join(repeats, row, "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
+    return rows.join(repeats.hint("merge"), row, "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -65,6 +65,11 @@ def test_shared_passages_are_cut_from_later_documents(spark, docs, root, rows):
     assert cut.n_chars == len(cut.text) and 115 <= len(cut.text.split()) <= 125
 
 
+def test_repeats_are_dropped_without_sending_them_to_the_driver(spark, docs, root, capsys):
+    pipeline.drop_near_duplicates(spark, docs, root).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_documents_are_mixed_whole(spark, docs, root, rows):
     mixed = pipeline.mix(spark, docs, root)
     assert mixed.columns == docs.columns

@@ -378,7 +378,7 @@ def shared_passages(
         firsts = found.where("first").groupBy(key).agg(F.min("id").alias("first_id"), F.min_by("at", "id").alias("first_at"), F.max("id").alias("last_id"))
         # read back from files, the shared keys are shuffled for the join itself, where Spark can split a very common one
         firsts, delete = staged_for_now(firsts.where("first_id < last_id").drop("last_id"), f"shared-{key}s")
-        return found.select("id", "at", key).join(firsts, key), delete
+        return found.select("id", "at", key).join(firsts.hint("merge"), key), delete
 
     def by_document(linked: DataFrame) -> DataFrame:
         """A row per document with the places of its shared seeds, in order, and those they point to."""
