@@ -73,6 +73,30 @@ def test_shuffle_join_fallback_gives_same_results(spark, sf0001):
         assert got_score[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
 
 
+def _same_without_shuffle(found, joined, capsys):
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Aggregate" not in plan
+    assert found.dtypes == joined.dtypes
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, joined.collect())) != []
+
+
+def _odd_messages(spark):
+    from textsift.operators.embed import VectorTable
+
+    words = [("win", [1.0, 2.0]), ("now", [0.5, -1.0]), ("hi", [-3.0, 0.0]), ("", [0.25, 0.0])]
+    texts = ["Win now win", "hi", "", None, "  ", "win hi x", "x", "now  win"]  # made-up messages
+    vectors = VectorTable.measure(spark.createDataFrame(words, "word string, vector array<float>"))
+    return spark.createDataFrame(list(enumerate(texts)), "id int, text string"), vectors
+
+
+def test_embedding_needs_no_shuffle(spark, capsys):
+    from textsift.operators.embed import _embed_by_join, embed
+
+    docs, vectors = _odd_messages(spark)
+    _same_without_shuffle(embed(docs, ["id"], vectors), _embed_by_join(docs, ["id"], vectors, "text", [], True), capsys)
+
+
 def test_campaigns_ignore_case_numbers_and_white_space(spark):
     # made-up messages for this test
     sent = [(f"s{i}", f" Win {i}00  now\t", 1.0 if i else None) for i in range(3)] + [(None, "WIN 7 now", 0.0), ("s1", "win 8 now", 0.0)]

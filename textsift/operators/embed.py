@@ -1,21 +1,27 @@
 """Document embeddings as the mean of supplied word vectors.
 
-Plan: documents are hash-partitioned by key (or already are), tokens are
-exploded, each token is matched to the word-vector table by a hash join
-(broadcast when the table's measured size allows), and each document's
-matched vectors are summed element-wise inside the same task. Only text is
-shuffled, never vectors.
+The words and their vectors go to every task, which sums those of each
+document on the spot: nothing is shuffled, and a task's memory doesn't grow
+with its documents. Of a table too large for that only the words that the
+documents hold are sent. If even these are too many, tokens are matched to the
+table by a join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import pandas_udf
 
 from textsift.functions.text import tokens
-from textsift.session import maybe_broadcast
+from textsift.session import BROADCAST_LIMIT_BYTES, maybe_broadcast
+
+TOKENS_AT_ONCE = 1 << 16  # whose vectors a task holds side by side
 
 
 @dataclass(frozen=True)
@@ -42,6 +48,42 @@ class VectorTable:
         est = int(stats["rows"]) * (width * 8 + 32) + int(stats["word_bytes"])
         return cls(vectors.select("word", "vector"), int(stats["rows"]), width, est)
 
+    def for_tasks(self, docs: DataFrame, text_col: str = "text", limit: int = BROADCAST_LIMIT_BYTES) -> tuple[pd.Index, np.ndarray] | None:
+        """The words and a matrix of their vectors, of a table above ``limit`` only those that ``docs`` hold; None if too large."""
+        if self.est_bytes <= limit:
+            found = self.df.toArrow()
+        else:
+            used = docs.select(F.explode(tokens(text_col)).alias("word")).distinct()
+            held = self.df.join(used, "word", "left_semi").persist()
+            try:
+                if VectorTable.measure(held).est_bytes > limit:
+                    return None
+                found = held.toArrow()
+            finally:
+                held.unpersist()
+        vectors = found["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return pd.Index(found["word"].to_pylist(), dtype=object), vectors.reshape(len(found), -1 if len(found) else self.width)
+
+
+def known_tokens(words: pd.Index, token_lists: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of tokens of each list; for every token among ``words`` its list's place, ascending, and its word's."""
+    sizes = np.array([len(t) for t in token_lists], np.int64)
+    ids = words.get_indexer(np.concatenate([*token_lists, np.array([], object)]))
+    known = ids >= 0
+    return sizes, np.repeat(np.arange(len(sizes)), sizes)[known], ids[known]
+
+
+def mean_vectors(words: pd.Index, vectors: np.ndarray, token_lists: pd.Series) -> pd.DataFrame:
+    """For each list of tokens ``n_known`` and ``features``, the known tokens' vectors summed and divided by all tokens."""
+    sizes, rows, ids = known_tokens(words, token_lists)
+    sums = np.zeros((len(sizes), vectors.shape[1]))
+    for at in range(0, len(ids), TOKENS_AT_ONCE):
+        own = rows[at : at + TOKENS_AT_ONCE]
+        heads = np.flatnonzero(np.diff(own, prepend=-1))
+        sums[own[heads]] += np.add.reduceat(vectors[ids[at : at + TOKENS_AT_ONCE]].astype(float), heads)
+    means = sums / np.maximum(sizes, 1)[:, None]
+    return pd.DataFrame({"n_known": np.bincount(rows, minlength=len(sizes)).astype(np.int32), "features": list(means)})
+
 
 def embed(
     docs: DataFrame,
@@ -58,13 +100,27 @@ def embed(
     divided by the number of all tokens, unknown and empty ones included, and
     is all zeros when no token is known. ``key`` must identify a document.
 
-    The documents are hash-partitioned by ``key`` first (pass
-    ``prepartition=False`` when they already are, e.g. straight after
-    de-duplicating by key), so each document's matched vectors are gathered
-    and summed inside the task that exploded them: the vectors themselves are
-    never shuffled, and a document's list is bounded by its own length.
+    Where vectors have to be joined, the documents are hash-partitioned by
+    ``key`` first; pass ``prepartition=False`` when they already are, e.g.
+    straight after de-duplicating by key.
     """
     keep = keep or []
+    known = vectors.for_tasks(docs, text_col)
+    if known:
+        shared = docs.sparkSession.sparkContext.broadcast(known)
+
+        @pandas_udf("n_known int, features array<double>")
+        def mean(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield mean_vectors(*shared.value, batch)
+
+        found = docs.select(*key, *keep, tokens(text_col).alias("_tokens")).withColumn("_mean", mean("_tokens"))
+        return found.select(*key, *keep, F.size("_tokens").alias("n_tokens"), "_mean.n_known", "_mean.features")
+    return _embed_by_join(docs, key, vectors, text_col, keep, prepartition)
+
+
+def _embed_by_join(docs: DataFrame, key: list[str], vectors: VectorTable, text_col: str, keep: list[str], prepartition: bool) -> DataFrame:
+    """``embed`` with vectors that are too large to send to every task."""
     if prepartition:
         docs = docs.repartition(*key)
     toks = docs.select(*key, *keep, tokens(text_col).alias("_tokens"))
