@@ -97,6 +97,14 @@ def test_embedding_needs_no_shuffle(spark, capsys):
     _same_without_shuffle(embed(docs, ["id"], vectors), _embed_by_join(docs, ["id"], vectors, "text", [], True), capsys)
 
 
+def test_explaining_needs_no_shuffle(spark, capsys):
+    from textsift.operators.scoring import LinearModel, _contributions_by_join, token_contributions
+
+    docs, vectors = _odd_messages(spark)
+    model = LinearModel("m", -0.5, (1.0, 0.5))
+    _same_without_shuffle(token_contributions(docs, "id", vectors, model), _contributions_by_join(docs, "id", vectors, model), capsys)
+
+
 def test_campaigns_ignore_case_numbers_and_white_space(spark):
     # made-up messages for this test
     sent = [(f"s{i}", f" Win {i}00  now\t", 1.0 if i else None) for i in range(3)] + [(None, "WIN 7 now", 0.0), ("s1", "win 8 now", 0.0)]

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from textsift.functions.text import tokens
 from textsift.functions.vectors import dot_literal, sigmoid
+from textsift.operators.embed import known_tokens
+from textsift.session import maybe_broadcast
 
 # Largest number of supplied models scored side by side in one pass.
 MAX_MODELS = 1000
@@ -76,16 +83,44 @@ def word_weights(vectors, models: list[LinearModel]) -> DataFrame:
     )
 
 
+def flagged_tokens(words: pd.Index, weights: np.ndarray, intercept: float, token_lists: pd.Series) -> tuple[np.ndarray, ...]:
+    """For the lists with a margin above 0: each distinct known token's list, word, count and contribution, as four arrays."""
+    sizes, rows, ids = known_tokens(words, token_lists)
+    pairs, n = np.unique(rows * len(words) + ids, return_counts=True)
+    rows, ids = np.divmod(pairs, max(1, len(words)))
+    added = n * weights[ids] / sizes[rows]
+    flagged = (intercept + np.bincount(rows, added, len(sizes)) > 0)[rows]
+    return rows[flagged], ids[flagged], n[flagged], added[flagged]
+
+
 def token_contributions(docs: DataFrame, key: str, vectors, model: LinearModel) -> DataFrame:
     """What each known token adds to the margin of the documents that ``model`` flags, those with a margin above 0.
 
     Returns ``key, token, n_occurrences, contribution``. The intercept and a document's
-    contributions add up to its margin. ``docs`` must be hash-partitioned by ``key``; nothing
-    is shuffled then but word weights too large to broadcast.
+    contributions add up to its margin. Tasks go through their documents in batches, so their
+    memory doesn't grow with them. Only where the words are too many to send to every task
+    are they joined; ``docs`` should be hash-partitioned by ``key`` then.
     """
-    from textsift.functions.text import tokens
-    from textsift.session import maybe_broadcast
-
+    check_width(model, vectors.width)
+    known = vectors.for_tasks(docs)
+    if not known:
+        return _contributions_by_join(docs, key, vectors, model)
+    words, matrix = known
+    shared = docs.sparkSession.sparkContext.broadcast((words, matrix.astype(float) @ np.array(model.coefficients)))
+    intercept = model.intercept
+
+    def explained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words, weights = shared.value
+        for batch in batches:
+            rows, ids, n, added = flagged_tokens(words, weights, intercept, batch["tokens"])
+            yield pd.DataFrame({key: batch[key].to_numpy()[rows], "token": words.to_numpy()[ids], "n_occurrences": n, "contribution": added})
+
+    kinds = StructType([docs.schema[key]]).add("token", "string").add("n_occurrences", "long").add("contribution", "double")
+    return docs.select(key, tokens("text").alias("tokens")).mapInPandas(explained, kinds)
+
+
+def _contributions_by_join(docs: DataFrame, key: str, vectors, model: LinearModel) -> DataFrame:
+    """``token_contributions`` with words that are too many to send to every task."""
     weights = maybe_broadcast(word_weights(vectors, [model]), vectors.est_bytes)
     found = docs.select(key, tokens("text").alias("_tokens")).select(key, F.size("_tokens").alias("_n"), F.explode("_tokens").alias("token"))
     counts = found.join(weights, F.col("token") == F.col("word")).groupBy(key, "_n", "token", "_w0").agg(F.count("*").alias("n_occurrences"))
@@ -111,9 +146,6 @@ def score_documents(
     document by plain ``sum`` aggregates. Documents are hash-partitioned by
     ``key`` first unless ``prepartition=False`` says they already are.
     """
-    from textsift.functions.text import tokens
-    from textsift.session import maybe_broadcast
-
     keep = keep or []
     if prepartition:
         docs = docs.repartition(*key)
