@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from textsift.operators.word_vectors import _add, learn_vectors, neighbours, side_by_side, word_paths
+from textsift.operators.word_vectors import _add, between_averages, learn_vectors, neighbours, side_by_side, word_paths
 
 
 def test_paths_are_a_prefix_code():
@@ -42,6 +42,13 @@ def test_rounds_grow_with_the_data():
         assert tasks <= 64 and tasks * rounds * 5000 >= rows
 
 
+def test_much_data_is_averaged_no_more_often():
+    for rounds in (1, 6, 16, 17, 44, 5000):
+        parts = between_averages(rounds)
+        assert [turn for part in parts for turn in part] == list(range(rounds))
+        assert len(parts) == rounds if rounds <= 16 else len(parts) <= 16
+
+
 def test_vectors_repeat_and_group_words(spark):
     # Made-up records: words of one half of the alphabet only stand next to each other.
     draw = np.random.default_rng(7)

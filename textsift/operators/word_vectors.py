@@ -1,7 +1,7 @@
 """Skip-gram word vectors, learned by many tasks side by side with results that repeat.
 
 Records are dealt into pieces by a seeded hash of their key. In every round each task
-trains a copy of the vectors of its own on the next piece; the copies of a word are then
+trains a copy of the vectors of its own on the next piece, or the next few of very many; the copies of a word are then
 averaged over the tasks that met it, and the next round starts from there. What a task
 learns depends on its piece and the seed alone, and averages are taken over whole numbers,
 so the cluster's size and the order of tasks change nothing.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 5_000  # in a round
 MOST_TASKS = 64  # of a round; more data takes more rounds
+MOST_AVERAGES = 16  # each brings all vectors to the driver; of more rounds, tasks take several in a row
 STEP_TOKENS = 128  # trained on together
 MOST_RATE = 0.5  # at which a vector is moved in a step, however often it is met; more could throw it back and forth
 GRID = 2.0**32  # vectors are averaged in steps of 1 / GRID
@@ -36,6 +37,12 @@ def side_by_side(rows: int, rows_per_task: int) -> tuple[int, int]:
     return tasks, math.ceil(pieces / tasks)
 
 
+def between_averages(rounds: int) -> list[range]:
+    """All rounds in order, those together that tasks go through before their vectors are averaged."""
+    together = math.ceil(rounds / MOST_AVERAGES)
+    return [range(at, min(at + together, rounds)) for at in range(0, rounds, together)]
+
+
 def vocabulary(records: DataFrame, words: str, min_count: int) -> pd.DataFrame:
     """``word, n`` of all words met ``min_count`` times or more, frequent ones first."""
     counts = records.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
@@ -166,8 +173,8 @@ def learn_vectors(
     encoded = dealt.mapInPandas(numbers, "piece int, place long, ids binary")
     encoded = encoded.repartitionById(tasks, F.col("piece") % tasks).sortWithinPartitions("piece", "place", "ids").persist()
     try:
-        for turn in range(rounds):
-            shared, speed = spark.sparkContext.broadcast((own, node)), rate * (1 - turn / rounds)
+        for turns in between_averages(rounds):
+            shared, speed = spark.sparkContext.broadcast((own, node)), rate * (1 - turns[0] / rounds)
 
             def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 copy = None
@@ -181,11 +188,11 @@ def learn_vectors(
                     copy.train(speed)
                     yield from copy.moved()
 
-            rows = encoded.where(F.floor(F.col("piece") / tasks) == turn).mapInPandas(trained, "vector int, part int, v array<long>")
-            sums = [F.sum(F.col("v")[i]).alias(f"s{i}") for i in range(SUMS)]
-            found = rows.groupBy("vector", "part").agg(F.count("*").alias("n"), *sums).toArrow().to_pandas().sort_values(["vector", "part"])
+            rows = encoded.where(F.floor(F.col("piece") / tasks).between(turns[0], turns[-1])).mapInPandas(trained, "vector int, part int, v array<long>")
+            means = [(F.sum(F.col("v")[i]).cast("double") / GRID / F.count("*")).cast("float").alias(f"m{i}") for i in range(SUMS)]
+            found = rows.groupBy("vector", "part").agg(*means).toArrow().to_pandas().sort_values(["vector", "part"])
             if len(found):
-                mean = found[[f"s{i}" for i in range(SUMS)]].to_numpy(float) / GRID / found[["n"]].to_numpy()
+                mean = found[[f"m{i}" for i in range(SUMS)]].to_numpy()
                 both = np.concatenate([own, node])
                 both[found.vector.unique()] = mean.reshape(found.vector.nunique(), -1)[:, :vector_size]
                 own, node = np.split(both, 2)
