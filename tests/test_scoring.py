@@ -105,6 +105,13 @@ def test_explaining_needs_no_shuffle(spark, capsys):
     _same_without_shuffle(token_contributions(docs, "id", vectors, model), _contributions_by_join(docs, "id", vectors, model), capsys)
 
 
+def test_corpus_features_need_no_shuffle(spark, sf0001, capsys):
+    from textsift.plans.features import corpus_feature_table
+
+    corpus_feature_table(spark, sf0001).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_campaigns_ignore_case_numbers_and_white_space(spark):
     # made-up messages for this test
     sent = [(f"s{i}", f" Win {i}00  now\t", 1.0 if i else None) for i in range(3)] + [(None, "WIN 7 now", 0.0), ("s1", "win 8 now", 0.0)]
