@@ -1,9 +1,7 @@
 """Corpus feature jobs: vocabularies, supplied-vector features, folds and logistic fits.
 
-Corpus records are unique by ``(file_name, line_no)`` but arrive unordered,
-so embedding first hash-partitions the record text by key (a cheaper
-shuffle than moving 50 summed doubles per record) and then explodes,
-joins and sums inside each partition.
+Corpus records are unique by ``(file_name, line_no)`` and are embedded by the
+tasks that read them, without a shuffle.
 """
 
 from __future__ import annotations
@@ -75,7 +73,7 @@ def class_token_ranking(spark: SparkSession, root: str, k: int = 20) -> DataFram
 def _training_features(spark: SparkSession, root: str) -> DataFrame:
     """Training features, sized for iterative fitting and kept in memory (or disk)."""
     train = corpus_feature_table(spark, root).where(F.col("split") == "train")
-    return sized_for_training(train, train.count()).persist()
+    return sized_for_training(train, training_records(spark, root).count()).persist()
 
 
 def fit_logistic_features(spark: SparkSession, root: str, reg_param: float = 0.1) -> DataFrame:
