@@ -1,5 +1,7 @@
 """Trained models have no fixed output; check them against brute force and their laws."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -211,3 +213,15 @@ def test_retraining_with_reviews(spark, sf0001):
     assert got["corpus_and_reviews"].n_train - got["corpus"].n_train == train
     assert got["corpus"].n_train == features.labelled(spark, sf0001).where("split = 'train'").count()
     assert all(0 <= x <= 1 for r in got.values() for x in (r.auc, r.spam_recall, r.ham_recall) if x is not None)
+
+
+def test_both_training_sets_are_fitted_side_by_side(spark, sf0001, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def met(*_):
+        both.wait()
+        raise InterruptedError("both are here")
+
+    monkeypatch.setattr(classifier, "fit_classifier", met)
+    with pytest.raises(InterruptedError):
+        training.retrain_with_reviews(spark, sf0001)
