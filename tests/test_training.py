@@ -1,6 +1,7 @@
 """Trained models have no fixed output; check them against brute force and their laws."""
 
 import threading
+import time
 
 import numpy as np
 import pytest
@@ -225,3 +226,21 @@ def test_both_training_sets_are_fitted_side_by_side(spark, sf0001, monkeypatch):
     monkeypatch.setattr(classifier, "fit_classifier", met)
     with pytest.raises(InterruptedError):
         training.retrain_with_reviews(spark, sf0001)
+
+
+def test_the_grid_is_fitted_in_two_turns(spark, monkeypatch):
+    active, most, lock = set(), [], threading.Lock()
+
+    def unit(folded, key, fold, size, regs, seed):
+        with lock:
+            active.add((fold, size))
+            most.append(len(active))
+        time.sleep(0.5)
+        with lock:
+            active.remove((fold, size))
+        return [(size, r, fold, 0.5) for r in regs]
+
+    monkeypatch.setattr(classifier, "_fold_unit", unit)
+    rows = spark.createDataFrame([(i, ["a"], float(i % 2)) for i in range(20)], "id int, words array<string>, label double")
+    assert classifier.cross_validate(rows, ["id"]).count() == 9
+    assert max(most) == min(8, spark.sparkContext.defaultParallelism)
