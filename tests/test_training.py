@@ -244,3 +244,21 @@ def test_the_grid_is_fitted_in_two_turns(spark, monkeypatch):
     rows = spark.createDataFrame([(i, ["a"], float(i % 2)) for i in range(20)], "id int, words array<string>, label double")
     assert classifier.cross_validate(rows, ["id"]).count() == 9
     assert max(most) == min(8, spark.sparkContext.defaultParallelism)
+
+
+def test_regressions_of_the_grid_are_spread(spark, monkeypatch):
+    """The rows of one fit are in several partitions, so that no single one has all the work."""
+    found, fit = [], classifier.fit_regression
+
+    def regression(feats, reg_param):
+        found.append(feats.rdd.getNumPartitions())
+        return fit(feats, reg_param)
+
+    monkeypatch.setattr(classifier, "fit_regression", regression)
+    # made-up records
+    words = F.array(F.lit("call"), F.when(F.col("id") % 3 == 0, "prize").otherwise("home"))
+    rows = spark.range(110_000).select("id", words.alias("words"), (F.col("id") % 3 == 0).cast("double").alias("label"))
+    grid = classifier.cross_validate(rows, ["id"], vector_sizes=(2,), reg_params=(0.1,), k=2)
+    assert grid.first().mean_auc == 1.0
+    classifier.fit_classifier(rows, ["id"], 2, 0.1, seed=1)
+    assert found == [3, 3, 3]
