@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from textsift.llm.mixing import mix_sources, share_targets
-from textsift.llm.segmentation import LONG_WORD, Vocabulary, decode_pieces, sample_segmentations, segment_group
+from textsift.llm.segmentation import LONG_WORD, SPACED_WORD, Vocabulary, decode_pieces, sample_segmentations, segment_group, spaced_words
 from textsift.llm.token_cache import count_tokens
 from textsift.llm.warc import derivative_records, derive, plain_text, uncompressed, warc_bytes
 from textsift.llm.words import mix
@@ -177,3 +177,15 @@ def test_metadata_keeps_the_sources_headers():
     fields = about[1].decode().split("\r\n")
     assert {"source-ip-address: 192.0.2.1", "source-truncated: length", "source-content-length: 9", "body-problem: unknown encoding br"} <= set(fields)
     assert text[1] == b""
+
+
+def test_words_keep_the_spaces_before_them():
+    for text in (" a b", " a  b", " a b ", " ", "  ", " a\0b c", " \0 a", " a\nb c"):
+        assert spaced_words(text) == SPACED_WORD.findall(text) and "".join(spaced_words(text)) == text
+
+
+def test_characters_without_a_piece_are_spelled_in_bytes():
+    vocabulary = Vocabulary(MODEL)
+    text, known = "aé€😀", int(vocabulary.by_length[1][1].max())
+    spelled = vocabulary.spell(np.array([known, *[-ord(c) - 1 for c in text], known], np.int32)).tolist()
+    assert spelled == [known, *[vocabulary.bytes[b] for b in text.encode()], known]

@@ -58,7 +58,7 @@ class Vocabulary:
         normal = [(i, p.piece.replace("▁", " "), p.score) for i, p in enumerate(model.pieces) if p.type == p.NORMAL]
         if any(re.search("[^ ] ", text) for _, text, _ in normal):
             raise ValueError("pieces run over the end of a word")
-        self.bytes = [i for i, p in enumerate(model.pieces) if p.type == p.BYTE]
+        self.bytes = np.array([i for i, p in enumerate(model.pieces) if p.type == p.BYTE], np.int32)
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == p.UNKNOWN)
         self.least = -math.log(len(model.pieces)) if ranked else min(score for _, _, score in normal)
         self.by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
@@ -99,16 +99,16 @@ class Vocabulary:
 
     def spell(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids, with a character that is no piece (a negative number) given by its bytes, or else as unknown."""
-        odd = np.flatnonzero(edges < 0)
-        if not len(odd):
+        odd = edges < 0
+        if not odd.any():
             return edges
-        spelled = [[self.bytes[b] for b in chr(-i - 1).encode()] if self.bytes else [self.unknown] for i in edges[odd].tolist()]
-        sizes = np.ones(len(edges), np.int64)
-        sizes[odd] = [len(ids) for ids in spelled]
-        places = np.cumsum(sizes) - sizes
+        if not len(self.bytes):
+            return np.where(odd, self.unknown, edges)
+        codes, sizes = -edges[odd] - 1, np.ones(len(edges), np.int64)
+        sizes[odd] += (codes > 0x7F).astype(int) + (codes > 0x7FF) + (codes > 0xFFFF)
         whole = np.repeat(edges, sizes)
-        for at, ids in zip(places[odd].tolist(), spelled):
-            whole[at : at + len(ids)] = ids
+        spelled = np.frombuffer(codes.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+        whole[np.repeat(odd, sizes)] = self.bytes[spelled]
         return whole
 
 
@@ -137,7 +137,7 @@ class WordLattices:
         counts = np.zeros(len(codes), np.int64)
         for own, *_ in edges:
             counts[own] += 1
-        order, total = np.argsort(left, kind="stable"), int(counts.sum())
+        order, total = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable"), int(counts.sum())
         self.first_edge = np.zeros(len(codes), np.int64)
         self.first_edge[order] = heads = np.cumsum(counts[order]) - counts[order]
         self.source, self.piece = np.zeros(total, np.int32), np.zeros(total, np.int32)
@@ -250,10 +250,17 @@ def _log_chance(x: float) -> float:
     return x if x < -30 else math.log(-math.expm1(-math.exp(min(x, 30))))
 
 
+def spaced_words(text: str) -> list[str]:
+    """The words of ``text``, which begins with a space, each with the spaces before it; those at the end are one more."""
+    if "  " in text or "\0" in text or text.endswith(" "):
+        return SPACED_WORD.findall(text)
+    return text.replace(" ", "\0 ").split("\0")[1:]
+
+
 def numbered_words(texts: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """How many words each text has, a number for each of all their words, and the distinct words by number."""
-    rows = [SPACED_WORD.findall(" " + text.replace("▁", " ")) if text else [] for text in texts]
-    if max((len(word) for word in set(itertools.chain.from_iterable(rows))), default=0) > LONG_WORD:
+    rows = [spaced_words(" " + text.replace("▁", " ")) if text else [] for text in texts]
+    if max(map(len, itertools.chain.from_iterable(rows)), default=0) > LONG_WORD:
         rows = [[part for word in row for part in (vocabulary.parts(word) if len(word) > LONG_WORD else [word])] for row in rows]
     sizes, numbers = np.array([len(row) for row in rows]), defaultdict(itertools.count().__next__)
     words = np.fromiter(map(numbers.__getitem__, itertools.chain.from_iterable(rows)), np.int32, sizes.sum())
