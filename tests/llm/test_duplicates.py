@@ -8,9 +8,9 @@ from xxhash import xxh64_intdigest
 
 from textsift.llm.components import _contract, connected_components
 from textsift.llm.imatch import add_fingerprints, compare, fit_lexicon, likeness
-from textsift.llm.passages import common_words, covering, patchwork, remove_passages, run_hashes, shared_passages, without_words
+from textsift.llm.passages import common_words, covering, patchwork, remove_passages, run_hashes, seeds, shared_passages, without_words
 from textsift.llm.simhash import fingerprint, linked_fingerprints, near_duplicates
-from textsift.llm.words import word_ids
+from textsift.llm.words import groups_of_word_ids, word_ids
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -186,3 +186,18 @@ def test_word_ids_are_equal_for_equal_words_only(monkeypatch):
     assert len(ids) == len(text.split()) and len(set(ids.tolist())) == len(set(text.split()))
     monkeypatch.setattr("textsift.llm.words.SLICE_BYTES", 100)
     assert (word_ids(text) == ids).all()
+
+
+def test_texts_worked_on_together_have_the_seeds_of_each_alone(monkeypatch):
+    monkeypatch.setattr("textsift.llm.words.GROUP_BYTES", 400)
+    texts = ["", "a b", "a b c d e", "a b c d e f", " x" * 30, "\n", *[" ".join(words(i, 5 * i)) for i in range(20)], ""]
+    texts, groups, found = [text.encode() for text in texts], 0, []
+    for ids, sizes in groups_of_word_ids(texts):
+        own = texts[len(found) : len(found) + len(sizes)]
+        assert ids.tolist() == [i for text in own for i in word_ids(text).tolist()]
+        owner, *columns = seeds(ids, sizes)
+        found += [[column[owner == i].tolist() for column in columns] for i in range(len(sizes))]
+        groups += 1
+    alone = [[column.tolist() for column in seeds(word_ids(text), np.array([len(word_ids(text))]))[1:]] for text in texts]
+    assert found == alone and 1 < groups < len(texts)
+    assert [len(at) for at, _, _ in found[:4]] == [0, 0, 1, 1] and all(found[4][2])

@@ -20,6 +20,7 @@ linked a second time, to the first document that is patchwork there too.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Callable, Iterator
 
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from textsift.llm.stages import staged, staged_for_now, text_bytes
-from textsift.llm.words import mix, word_ids
+from textsift.llm.words import GROUP_BYTES, groups_of_word_ids, mix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SEED_WORDS = 5
@@ -44,24 +45,56 @@ PIECE_GAP = 25  # words between seeds up to which they count as one piece, and b
 PART_LOSS = 10  # words not in common between two seeds, from which a chain may be parted there
 
 
-def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and hashes of a text's seeds, and whether each is the first in the text with its hash."""
-    ids = word_ids(text)
+def first_ones(keys: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether each key is the first of its owner with that value; ``owner`` never falls."""
+    order = np.argsort(keys, kind="stable")
+    again = (np.diff(keys[order]) == 0) & (np.diff(owner[order]) == 0)
+    first = np.ones(len(keys), bool)
+    first[order[1:][again]] = False
+    return first
+
+
+def windows(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where runs of ``length`` lie in texts of these sizes that stand one after another.
+
+    Gives each run's place among all words, its text and its place there.
+    """
+    counts = np.maximum(sizes - length + 1, 0)
+    owner = np.repeat(np.arange(len(sizes)), counts)
+    at = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+    return at + (np.cumsum(sizes) - sizes)[owner], owner, at
+
+
+def seeds(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The seeds of texts of ``sizes`` words: text, position in it, hash, and whether it is the text's first with that hash.
+
+    ``ids`` are the numbers of all their words.
+    """
+    place, owner, at = windows(sizes, SEED_WORDS)
+    if not len(place):
+        return owner, at.astype(np.int32), np.zeros(0, np.int64), np.zeros(0, bool)
     count = len(ids) - SEED_WORDS + 1
-    if count < 1:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, bool)
     runs = np.zeros(count, np.uint64)
     for i in range(SEED_WORDS):
         runs = mix(runs * np.uint64(3) + ids[i : count + i])
+    runs = runs[place]
     # a word said over and over gives equal runs; numbering them keeps their order
-    changed = np.flatnonzero(np.diff(runs, prepend=~runs[:1]))
-    repeat = np.arange(count) - np.repeat(changed, np.diff(changed, append=count))
-    runs = np.where(repeat > 0, mix(runs + repeat.astype(np.uint64)), runs)
-    views = np.lib.stride_tricks.sliding_window_view(runs, min(NEIGHBOURS, count))
-    at = np.unique(views.argmin(1) + np.arange(len(views)))
-    first = np.zeros(len(at), bool)
-    first[np.unique(runs[at], return_index=True)[1]] = True
-    return at.astype(np.int32), runs[at].view(np.int64), first
+    changed = np.flatnonzero((np.diff(runs, prepend=~runs[:1]) != 0) | (at == 0))
+    repeat = np.arange(len(runs)) - np.repeat(changed, np.diff(changed, append=len(runs)))
+    again = np.flatnonzero(repeat)
+    runs[again] = mix(runs[again] + repeat[again].astype(np.uint64))
+    # the least of every few neighbours, or of all in a text that has fewer
+    left = np.maximum(sizes - SEED_WORDS + 1, 0)[owner] - at
+    begins = np.flatnonzero((left >= NEIGHBOURS) | (at == 0))
+    least, lowest = begins.copy(), runs[begins]
+    for i in range(1, NEIGHBOURS):
+        next_ = np.minimum(begins + i, len(runs) - 1)
+        lower = (left[begins] > i) & (runs[next_] < lowest)
+        least[lower], lowest[lower] = next_[lower], runs[next_[lower]]
+    chosen = np.zeros(len(runs), bool)
+    chosen[least] = True
+    owner, at, runs = owner[chosen], at[chosen], runs[chosen]
+    return owner, at.astype(np.int32), runs.view(np.int64), first_ones(runs, owner)
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -286,9 +319,11 @@ def shared_passages(
 
     def seed_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [seeds(text) for text in batch.text]
-            at, seed, first = (np.concatenate(parts) for parts in zip(*found)) if found else ([], [], [])
-            yield pd.DataFrame({"id": np.repeat(batch.id, [len(f[0]) for f in found]), "at": at, "seed": seed, "first": first})
+            ids = batch.id.to_numpy()
+            for words, sizes in groups_of_word_ids(batch.text):
+                own, ids = ids[: len(sizes)], ids[len(sizes) :]
+                owner, at, seed, first = seeds(words, sizes)
+                yield pd.DataFrame({"id": own[owner], "at": at, "seed": seed, "first": first})
 
     def chain_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -326,8 +361,12 @@ def shared_passages(
 
     def word_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            # two bytes a word are enough to tell neighbours apart
-            yield pd.DataFrame({"id": batch.id, "words": [(word_ids(t) >> np.uint64(48)).astype("<u2").tobytes() for t in batch.text]})
+            words = []
+            for ids, sizes in groups_of_word_ids(batch.text):
+                # two bytes a word are enough to tell neighbours apart
+                short, ends = (ids >> np.uint64(48)).astype("<u2").tobytes(), (2 * np.cumsum(sizes)).tolist()
+                words += [short[a:b] for a, b in zip([0, *ends], ends)]
+            yield pd.DataFrame({"id": batch.id, "words": words})
 
     def passage_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -355,12 +394,14 @@ def shared_passages(
 
     def run_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for id_, starts, parts in batch.itertuples(index=False):
-                runs = [run_hashes(np.frombuffer(part, "<u2"), min_words) for part in parts]
-                at, runs = np.concatenate([np.arange(len(r)) + a for a, r in zip(starts, runs)]), np.concatenate(runs)
-                first = np.zeros(len(at), bool)
-                first[np.unique(runs, return_index=True)[1]] = True
-                yield pd.DataFrame({"id": id_, "at": at, "run": runs, "first": first})
+            group = batch.parts.map(lambda parts: sum(map(len, parts))).cumsum() // GROUP_BYTES
+            for _, texts in batch.groupby(group):
+                parts, starts = [*itertools.chain.from_iterable(texts.parts)], np.concatenate([*texts.starts])
+                place, part, at = windows(np.array([len(words) // 2 for words in parts]), min_words)
+                runs = run_hashes(np.frombuffer(b"".join(parts), "<u2"), min_words)[place]
+                owner = np.repeat(np.arange(len(texts)), texts.parts.map(len))[part]
+                at = (at + starts[part]).astype(np.int32)
+                yield pd.DataFrame({"id": texts.id.to_numpy()[owner], "at": at, "run": runs, "first": first_ones(runs, owner)})
 
     def joined_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
