@@ -27,6 +27,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -295,19 +296,33 @@ def sample_segmentations(docs: DataFrame, model: str, samples: int = 2, seed: in
     texts get equal rows. ``model`` is a SentencePiece file, at the same path everywhere.
     """
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model)
         for batch in batches:
-            group = batch.text.str.len().cumsum() // GROUP_CHARS
-            for _, part in batch.groupby(group):
-                found = segment_group(list(part.text), part.key.to_numpy(np.int64).view(np.uint64), vocabulary, samples)
-                out = [(id_, i, *one) for id_, own in zip(part.id, found) for i, one in enumerate(own)]
-                yield pd.DataFrame(out, columns=["id", "sample", "pieces", "log_probability", "log_inclusion"])
+            texts, keys = batch["text"].to_pylist(), batch["key"].to_numpy().view(np.uint64)
+            group = np.cumsum([len(text) for text in texts]) // GROUP_CHARS
+            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
+                if len(part):
+                    yield segmented(batch["id"], part, segment_group([texts[i] for i in part], keys[part], vocabulary, samples))
+
+    def segmented(ids: pa.Array, part: np.ndarray, found: list[list[tuple[np.ndarray, float, float]]]) -> pa.RecordBatch:
+        """A row per segmentation; their pieces stay one array, as turning each into a list takes long."""
+        counts = [len(own) for own in found]
+        pieces, log_probability, log_inclusion = zip(*itertools.chain.from_iterable(found))
+        ends = np.cumsum([0, *map(len, pieces)])
+        columns = {
+            "id": ids.take(pa.array(np.repeat(part, counts))),
+            "sample": pa.array(np.concatenate([np.arange(n) for n in counts]), pa.int32()),
+            "pieces": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(pieces), pa.int32())),
+            "log_probability": pa.array(log_probability, pa.float64()),
+            "log_inclusion": pa.array(log_inclusion, pa.float64()),
+        }
+        return pa.RecordBatch.from_pydict(columns)
 
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     keyed = docs.select(F.col(id_column).alias("id"), F.xxhash64(F.col(id_column), F.lit(seed)).alias("key"), text.alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
-    return keyed.mapInPandas(rows, f"id {kind}, sample int, pieces array<int>, log_probability double, log_inclusion double")
+    return keyed.mapInArrow(rows, f"id {kind}, sample int, pieces array<int>, log_probability double, log_inclusion double")
 
 
 def decode_pieces(segmented: DataFrame, model: str, pieces_column: str = "pieces") -> DataFrame:
