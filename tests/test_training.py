@@ -262,3 +262,12 @@ def test_regressions_of_the_grid_are_spread(spark, monkeypatch):
     assert grid.first().mean_auc == 1.0
     classifier.fit_classifier(rows, ["id"], 2, 0.1, seed=1)
     assert found == [3, 3, 3]
+
+
+def test_every_training_record_counts(spark):
+    """Thirty words in five records each, the fewest that a word needs, are all learned from a large table."""
+    # made-up records
+    rare = F.when(F.col("id") < 150, F.concat(F.lit("rare"), F.floor(F.col("id") / 5))).otherwise("home")
+    rows = spark.range(250_000).select("id", F.array(F.lit("call"), rare).alias("words"), (F.col("id") % 2).cast("double").alias("label"))
+    model = classifier.fit_classifier(rows, ["id"], 2, 0.1, seed=1)
+    assert {r.word for r in model.word_vectors.getVectors().collect()} == {"call", "home", *[f"rare{i}" for i in range(30)]}
