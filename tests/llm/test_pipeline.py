@@ -93,5 +93,6 @@ def test_stages_take_an_empty_table(spark, docs, root):
 def test_staged_tables_leave_no_shuffled_data_behind(spark):
     held = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
     before = held.size()
-    assert staged(spark.range(1000).groupBy("id").count(), "counts").count() == 1000
+    counts = staged(spark.range(1000).groupBy("id").count(), "counts")
     assert held.size() <= before
+    assert counts.count() == 1000
